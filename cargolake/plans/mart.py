@@ -242,10 +242,10 @@ def order_routing_priority(
     dropped, so ranks keep their gaps.  Scores depend only on (plant, transit
     days), so the ranked distinct scores form a small table.
     """
-    utilization = broadcast_if_small(
-        health.select(F.col("plant_id").alias("plant_code"), "utilization_pct").where(
-            F.col("plant_code").isNotNull()
-        )
+    # One row per plant, derived from the same orders: adaptive execution
+    # broadcasts it once its real size is known.
+    utilization = health.select(F.col("plant_id").alias("plant_code"), "utilization_pct").where(
+        F.col("plant_code").isNotNull()
     )
     scored = (
         enriched.select("order_id", "plant_code", "carrier", "tpt_day_cnt")

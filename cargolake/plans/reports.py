@@ -97,10 +97,8 @@ def orders_per_port(enriched: DataFrame) -> DataFrame:
 
 def product_warehouse_risk(enriched: DataFrame, health: DataFrame) -> DataFrame:
     """Each order with its plant's health figures, ranked in its product by plant utilisation."""
-    figures = broadcast_if_small(
-        health.select(
-            F.col("plant_id").alias("plant_code"), "report_date", "daily_order_count", "utilization_pct"
-        )
+    figures = health.select(
+        F.col("plant_id").alias("plant_code"), "report_date", "daily_order_count", "utilization_pct"
     )
     joined = enriched.select("order_id", "product_id", "plant_code", "unit_storage_cost").join(
         figures, "plant_code", "inner"

@@ -14,8 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cargolake.plans import mart
-from cargolake.plans import reports
+from cargolake.plans import dashboard, mart, reports
 from cargolake.sources.feeds import Feeds, load_feeds
 
 # Report date stamped on the analytic tables of reproducible runs.
@@ -160,3 +159,89 @@ def order_routing_priority(spark: SparkSession, folder: str) -> DataFrame:
 
 def overloaded_warehouses(spark: SparkSession, folder: str) -> DataFrame:
     return reports.overloaded_warehouses(open_mart(spark, folder).health)
+
+
+def fastest_carriers(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.fastest_carriers(open_mart(spark, folder).enriched)
+
+
+def orders_per_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.orders_per_warehouse(open_mart(spark, folder).enriched)
+
+
+def carrier_rank_per_port(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.carrier_rank_per_port(open_mart(spark, folder).performance)
+
+
+def carrier_rank_per_port_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.carrier_rank_per_port(open_mart(spark, folder).performance_fanout)
+
+
+def overflow_days(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.overflow_days(open_mart(spark, folder).enriched)
+
+
+def running_order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.running_order_totals(open_mart(spark, folder).enriched)
+
+
+def carriers_without_rates(spark: SparkSession, folder: str) -> DataFrame:
+    m = open_mart(spark, folder)
+    return reports.carriers_without_rates(m.enriched, m.feeds.freight)
+
+
+def cost_per_utilization_tier(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.cost_per_utilization_tier(open_mart(spark, folder).health)
+
+
+def orders_per_port(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.orders_per_port(open_mart(spark, folder).enriched)
+
+
+def product_warehouse_risk(spark: SparkSession, folder: str) -> DataFrame:
+    m = open_mart(spark, folder)
+    return reports.product_warehouse_risk(m.enriched, m.health)
+
+
+# ---------------------------------------------------------------- dashboard
+
+
+def daily_order_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.daily_order_trend(open_mart(spark, folder).enriched)
+
+
+def plant_order_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.plant_order_trend(open_mart(spark, folder).enriched, dashboard.TREND_PLANT)
+
+
+def order_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.order_calendar(open_mart(spark, folder).enriched)
+
+
+def utilization_series(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.utilization_series(open_mart(spark, folder).health)
+
+
+def carrier_transit_series(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.carrier_transit_series(open_mart(spark, folder).performance)
+
+
+def port_order_share(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.port_order_share(open_mart(spark, folder).fact)
+
+
+def transit_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.transit_histogram(open_mart(spark, folder).fact)
+
+
+def transit_density(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.transit_density(open_mart(spark, folder).fact)
+
+
+def carrier_port_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.carrier_port_matrix(open_mart(spark, folder).performance, dashboard.HEATMAP_PORTS)
+
+
+def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    m = open_mart(spark, folder)
+    return dashboard.kpi_summary(m.health, m.performance, m.fact)
