@@ -14,8 +14,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cargolake.plans import dashboard, mart, reports
-from cargolake.sources.feeds import Feeds, load_feeds
+from cargolake.plans import checks, dashboard, mart, reports
+from cargolake.schemas import FEED_TABLES
+from cargolake.sources.feeds import Feeds, load_feeds, read_table
 
 # Report date stamped on the analytic tables of reproducible runs.
 REPORT_DATE = dt.date(2026, 7, 1)
@@ -245,3 +246,31 @@ def carrier_port_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
     m = open_mart(spark, folder)
     return dashboard.kpi_summary(m.health, m.performance, m.fact)
+
+
+# ---------------------------------------------------------------- checks
+
+
+def feed_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.feed_row_counts(load_feeds(spark, folder))
+
+
+def feed_schema_report(spark: SparkSession, folder: str) -> DataFrame:
+    raw = {feed: read_table(spark, folder, table) for feed, table in FEED_TABLES.items()}
+    return checks.feed_schema_report(spark, raw)
+
+
+def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.foreign_key_violations(open_mart(spark, folder).tables())
+
+
+def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.primary_key_violations(open_mart(spark, folder).tables())
+
+
+def conform_types(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.conform_types(open_mart(spark, folder).tables())
+
+
+def quarantined_load_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.quarantined_load_rows(open_mart(spark, folder).tables())
