@@ -117,3 +117,8 @@ def product_warehouse_risk(enriched: DataFrame, health: DataFrame) -> DataFrame:
         "risk_rank",
     )
 
+
+
+def order_lookup(priority: DataFrame, order_ids: list[int]) -> DataFrame:
+    """Routing-priority rows of the given orders, ranked over all orders beforehand."""
+    return priority.where(F.col("order_id").isin(list(order_ids)))

@@ -13,9 +13,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cargolake.plans import checks, dashboard, mart, reports
-from cargolake.schemas import FEED_TABLES
+from cargolake.schemas import FEED_TABLES, PRIMARY_KEYS, STAR_TABLES, SURROGATE_IDS
+from cargolake.session import new_work_dir
+from cargolake.sinks import catalog, files, keyed
 from cargolake.sources.feeds import Feeds, load_feeds, read_table
 
 # Report date stamped on the analytic tables of reproducible runs.
@@ -274,3 +278,95 @@ def conform_types(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantined_load_rows(spark: SparkSession, folder: str) -> DataFrame:
     return checks.quarantined_load_rows(open_mart(spark, folder).tables())
+
+
+# ---------------------------------------------------------------- sinks and loads
+
+
+def raw_csv_sink(spark: SparkSession, folder: str) -> DataFrame:
+    tables = {table: read_table(spark, folder, table) for table in FEED_TABLES.values()}
+    return files.raw_csv_sink(spark, tables, new_work_dir(spark, "raw-zone"))
+
+
+def curated_parquet_sink(spark: SparkSession, folder: str) -> DataFrame:
+    return files.curated_parquet_sink(spark, open_mart(spark, folder).tables(), new_work_dir(spark, "curated"))
+
+
+def publish_catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.publish_catalog_tables(
+        spark, open_mart(spark, folder).tables(), location=new_work_dir(spark, "catalog")
+    )
+
+
+# Which row a keyed target keeps when several rows share a key.
+DIM_CARRIER_ORDER = ["origin_port", "destination_port", "tpt_day_cnt"]
+
+
+def star_insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
+    tables = open_mart(spark, folder).tables()
+    root = new_work_dir(spark, "star-targets")
+    results = []
+    for run in (1, 2):
+        for table in STAR_TABLES:
+            order = DIM_CARRIER_ORDER if table == "dim_carriers" else None
+            inserted = keyed.insert_if_absent(spark, tables[table], f"{root}/{table}", PRIMARY_KEYS[table], order)
+            results.append((run, table, inserted))
+    schema = T.StructType(
+        [
+            T.StructField("run", T.IntegerType()),
+            T.StructField("table_name", T.StringType()),
+            T.StructField("inserted_rows", T.LongType()),
+        ]
+    )
+    return spark.createDataFrame(results, schema)
+
+
+def dim_carriers_insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
+    carriers = open_mart(spark, folder).dim_carriers
+    target = f"{new_work_dir(spark, 'dim-carriers-target')}/dim_carriers"
+    for _ in range(2):
+        keyed.insert_if_absent(spark, carriers, target, ["carrier_id"], DIM_CARRIER_ORDER)
+    return spark.read.parquet(target)
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    fact = open_mart(spark, folder).fact
+    target = f"{new_work_dir(spark, 'fact-target')}/fact_orders"
+    keyed.insert_if_absent(spark, fact, target, ["order_id"])
+    probe = fact.agg(F.max("order_id")).first()[0]
+    loaded = spark.read.parquet(target)
+    return loaded.agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        (F.count_if(F.col("order_id") == F.lit(probe)) > 0).alias("order_present"),
+    )
+
+
+def _snapshot_twice(spark: SparkSession, first: DataFrame, second: DataFrame, table: str) -> DataFrame:
+    target = f"{new_work_dir(spark, table + '-target')}/{table}"
+    for rows in (first, second):
+        keyed.append_snapshot(spark, rows, target, SURROGATE_IDS[table])
+    return spark.read.parquet(target)
+
+
+def warehouse_health_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    feeds = load_feeds(spark, folder)
+    first = Mart(feeds, REPORT_DATE).health
+    second = Mart(feeds, REPORT_DATE + dt.timedelta(days=1)).health
+    return _snapshot_twice(spark, first, second, "warehouse_health")
+
+
+def carrier_performance_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    performance = open_mart(spark, folder).performance
+    return _snapshot_twice(spark, performance, performance, "carrier_performance")
+
+
+def routing_priority_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    priority = open_mart(spark, folder).priority
+    return _snapshot_twice(spark, priority, priority, "order_routing_priority")
+
+
+def order_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    m = open_mart(spark, folder)
+    lowest, highest = m.fact.agg(F.min("order_id"), F.max("order_id")).first()
+    ids = [i for i in (lowest, highest, 1) if i is not None]
+    return reports.order_lookup(m.priority, ids)
