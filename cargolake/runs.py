@@ -20,7 +20,8 @@ from cargolake.plans import checks, dashboard, mart, reports
 from cargolake.schemas import FEED_TABLES, PRIMARY_KEYS, STAR_TABLES, SURROGATE_IDS
 from cargolake.session import new_work_dir
 from cargolake.sinks import catalog, files, keyed
-from cargolake.sources.feeds import Feeds, load_feeds, read_table
+from cargolake.sources import notices
+from cargolake.sources.feeds import Feeds, load_feeds, read_feed, read_table
 
 # Report date stamped on the analytic tables of reproducible runs.
 REPORT_DATE = dt.date(2026, 7, 1)
@@ -370,3 +371,25 @@ def order_lookup(spark: SparkSession, folder: str) -> DataFrame:
     lowest, highest = m.fact.agg(F.min("order_id"), F.max("order_id")).first()
     ids = [i for i in (lowest, highest, 1) if i is not None]
     return reports.order_lookup(m.priority, ids)
+
+
+# ---------------------------------------------------------------- landing notices
+
+
+def _put_events(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "put_events").select("message_id", "received_at", "payload")
+
+
+def put_event_records(spark: SparkSession, folder: str) -> DataFrame:
+    events = _put_events(spark, folder)
+    quarantine = f"{new_work_dir(spark, 'notice-quarantine')}/put_events"
+    notices.quarantined_notices(events).write.mode("overwrite").parquet(quarantine)
+    return notices.notice_records(events)
+
+
+def object_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return notices.object_arrivals(notices.notice_records(_put_events(spark, folder)))
+
+
+def arrival_log(spark: SparkSession, folder: str) -> DataFrame:
+    return notices.arrival_log(read_feed(spark, folder, "orders"))
