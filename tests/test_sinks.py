@@ -38,7 +38,7 @@ def test_raw_csv_rows_read_back_unchanged(spark, sf, scratch):
     from cargolake.sinks import files
     from cargolake.sources.feeds import read_table
 
-    tables = {t: read_table(spark, sf, t) for t in ("wh_costs", "freight_rates")}
+    tables = {t: read_table(spark, sf, t) for t in ("wh_costs", "freight_rates", "order_list")}
     paths = files.write_raw_csv(tables, scratch)
     for name, df in tables.items():
         back = files.read_raw_csv(spark, paths[name], df.schema)
