@@ -14,7 +14,8 @@ from __future__ import annotations
 from functools import cache
 from pathlib import Path
 
-_SQL_FOLDERS = [Path(__file__).parent, Path(__file__).parent.parent / "checks", Path(__file__).parent.parent / "sources"]
+_PACKAGE = Path(__file__).parent.parent
+_SQL_FOLDERS = [_PACKAGE / "plans", _PACKAGE / "sources", _PACKAGE / "sinks"]
 
 
 @cache

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cargolake.plans import checks, dashboard, mart, reports
+from cargolake.plans import checks, dashboard, jobs, mart, reports
 from cargolake.schemas import FEED_TABLES, PRIMARY_KEYS, STAR_TABLES, SURROGATE_IDS
 from cargolake.session import new_work_dir
 from cargolake.sinks import catalog, files, keyed
@@ -393,3 +393,26 @@ def object_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def arrival_log(spark: SparkSession, folder: str) -> DataFrame:
     return notices.arrival_log(read_feed(spark, folder, "orders"))
+
+
+# ---------------------------------------------------------------- whole runs
+
+
+def _batch(spark: SparkSession, folder: str) -> tuple[jobs.BatchRun, Feeds]:
+    feeds = load_feeds(spark, folder)
+    work = new_work_dir(spark, "batch")
+    run = jobs.run_batch(spark, feeds, f"{work}/curated", f"{work}/serving", report_date=REPORT_DATE)
+    return run, feeds
+
+
+def batch_elt(spark: SparkSession, folder: str) -> DataFrame:
+    return _batch(spark, folder)[0].table_counts()
+
+
+def report_run(spark: SparkSession, folder: str) -> DataFrame:
+    run, feeds = _batch(spark, folder)
+    return jobs.report_counts(run, feeds.freight)
+
+
+def dashboard_run(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.dashboard_counts(_batch(spark, folder)[0])

@@ -118,3 +118,21 @@ def test_order_lookup_keeps_full_ranks(spark, sf):
     assert len(looked) == 2
     for oid, row in looked.items():
         assert full.where(f"order_id = {oid}").first() == row
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "raw_csv_sink",
+        "curated_parquet_sink",
+        "publish_catalog_tables",
+        "star_insert_if_absent",
+        "dim_carriers_insert_if_absent",
+        "load_reconciliation",
+        "order_lookup",
+    ],
+)
+def test_load_results_match_reference_sql(spark, sf, name):
+    from tests.oracle import assert_same_rows
+
+    assert_same_rows(getattr(runs, name)(spark, sf), sf, name)
