@@ -1,13 +1,19 @@
 """Size-checked broadcast of lookup sides.
 
-A join side is broadcast only after counting it: below the limit it is
-shipped to every executor, above it the join falls back to a shuffle join
-(sort-merge, with adaptive skew splitting).  The count runs on the already
-reduced lookup, so it is a cheap action over a small table.
+A join side is broadcast only when its row count is known to be under a
+limit: below it the side is shipped to every executor, above it the join
+falls back to a shuffle join (sort-merge, with adaptive skew splitting).
+
+The bound is either a count of the side itself (``broadcast_if_small``) or a
+count of the feed it is reduced from (``broadcast_within``): a lookup reduced
+to one row per key never has more rows than its source, so one job that
+counts the source feeds bounds every lookup built from them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,3 +26,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def broadcast_within(df: DataFrame, row_bound: int, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when ``row_bound`` (a proven upper bound on its rows) is small."""
+    return F.broadcast(df) if row_bound <= max_rows else df
+
+
+def row_counts(*frames: DataFrame) -> list[int]:
+    """Row counts of several DataFrames in one job."""
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n") for i, df in enumerate(frames)]
+    found = {r.i: r.n for r in reduce(lambda a, b: a.unionByName(b), parts).collect()}
+    return [found[i] for i in range(len(frames))]

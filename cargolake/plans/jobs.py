@@ -55,20 +55,20 @@ class LoadRefused(RuntimeError):
     """Raised when the mart breaks a key or type rule and set-aside rows are not allowed."""
 
 
-def build_mart(feeds: Feeds, enriched: DataFrame, report_date: dt.date | None) -> dict[str, DataFrame]:
+def build_mart(
+    feeds: Feeds, enriched: DataFrame, report_date: dt.date | None, lookups: mart.Lookups
+) -> dict[str, DataFrame]:
     """The eight mart tables from already-enriched orders."""
-    carriers = mart.dim_carriers(feeds.freight)
     health = mart.warehouse_health(enriched, report_date)
-    performance = mart.carrier_performance(enriched, feeds.freight)
     return {
         "dim_warehouses": mart.dim_warehouses(feeds.capacity, feeds.cost),
         "dim_products": mart.dim_products(feeds.products),
-        "dim_carriers": carriers,
-        "bridge_products_per_plant": mart.plant_product_bridge(feeds.products, feeds.capacity),
-        "fact_orders": mart.fact_orders_from(enriched, feeds.freight, feeds.capacity),
+        "dim_carriers": mart.dim_carriers(feeds.freight),
+        "bridge_products_per_plant": mart.plant_product_bridge(feeds.products, lookups),
+        "fact_orders": mart.fact_orders_from(enriched, lookups),
         "warehouse_health": health,
-        "carrier_performance": performance,
-        "order_routing_priority": mart.order_routing_priority(enriched, health, feeds.freight, feeds.capacity),
+        "carrier_performance": mart.carrier_performance(enriched, lookups),
+        "order_routing_priority": mart.order_routing_priority(enriched, health, lookups),
     }
 
 
@@ -110,11 +110,17 @@ def run_batch(
 ) -> BatchRun:
     """Run the whole nightly job and return what it built and loaded."""
     feed_counts = {r.feed: r.row_count for r in checks.feed_row_counts(feeds).collect()}
+    lookups = mart.Lookups(
+        feeds.freight,
+        feeds.capacity,
+        feeds.cost,
+        feed_rows=(feed_counts["freight"], feed_counts["capacity"], feed_counts["cost"]),
+    )
     enriched_path = files.write_curated_parquet(
-        {"enriched_orders": mart.enriched_orders(feeds)}, curated_root
+        {"enriched_orders": mart.enriched_orders(feeds, lookups)}, curated_root
     )["enriched_orders"]
     enriched = spark.read.parquet(enriched_path)
-    paths = files.write_curated_parquet(build_mart(feeds, enriched, report_date), curated_root)
+    paths = files.write_curated_parquet(build_mart(feeds, enriched, report_date, lookups), curated_root)
     tables = {name: spark.read.parquet(path) for name, path in paths.items()}
     set_aside = load_serving(spark, tables, serving_root, on_violation)
     loaded = spark.read.parquet(f"{serving_root}/fact_orders")
@@ -139,7 +145,7 @@ def _counts(frames: dict[str, DataFrame], label: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def report_datasets(run: BatchRun, freight: DataFrame) -> dict[str, DataFrame]:
+def report_datasets(run: BatchRun, lookups: mart.Lookups) -> dict[str, DataFrame]:
     """The ten analytic reports over one batch run's tables, default parameters."""
     t = run.tables
     enriched, health, performance = t["enriched_orders"], t["warehouse_health"], t["carrier_performance"]
@@ -150,21 +156,19 @@ def report_datasets(run: BatchRun, freight: DataFrame) -> dict[str, DataFrame]:
         "carrier_rank_per_port": reports.carrier_rank_per_port(performance),
         "overflow_days": reports.overflow_days(enriched),
         "running_order_totals": reports.running_order_totals(enriched),
-        "carriers_without_rates": reports.carriers_without_rates(enriched, freight),
+        "carriers_without_rates": reports.carriers_without_rates(enriched, lookups),
         "cost_per_utilization_tier": reports.cost_per_utilization_tier(health),
         "orders_per_port": reports.orders_per_port(enriched),
         "product_warehouse_risk": reports.product_warehouse_risk(enriched, health),
     }
 
 
-def report_counts(run: BatchRun, freight: DataFrame) -> DataFrame:
+def report_counts(run: BatchRun, lookups: mart.Lookups) -> DataFrame:
     """(report, row_count) of the ten reports."""
-    return _counts(report_datasets(run, freight), "report")
+    return _counts(report_datasets(run, lookups), "report")
 
 
-def dashboard_datasets(
-    run: BatchRun, plant_code: str = dashboard.TREND_PLANT, ports: list[str] | None = None
-) -> dict[str, DataFrame]:
+def dashboard_datasets(run: BatchRun, ports: list[str] | None = None) -> dict[str, DataFrame]:
     """Every dashboard dataset over one batch run's tables."""
     t = run.tables
     enriched, health = t["enriched_orders"], t["warehouse_health"]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargolake.functions.scalar import report_date_col, risk_score, utilization_pct
-from cargolake.operators.broadcast import broadcast_if_small
+from cargolake.operators.broadcast import BROADCAST_ROW_LIMIT, broadcast_within, row_counts
 from cargolake.operators.ranking import first_per_key, sort_key, with_dense_rank
 from cargolake.schemas import ENRICHED_COLUMNS
 from cargolake.sources.feeds import Feeds
@@ -74,6 +74,40 @@ def rated_carriers(freight: DataFrame) -> DataFrame:
     return freight.select("carrier").where(F.col("carrier").isNotNull()).distinct()
 
 
+class Lookups:
+    """The static lookup sides, reduced to one row per key and marked for broadcast when small.
+
+    One job counts the freight, capacity and cost feeds at construction
+    (unless their counts are passed in as ``feed_rows``); those counts bound
+    every lookup reduced from them.
+    """
+
+    def __init__(
+        self,
+        freight: DataFrame,
+        capacity: DataFrame,
+        cost: DataFrame,
+        max_rows: int = BROADCAST_ROW_LIMIT,
+        feed_rows: tuple[int, int, int] | None = None,
+    ):
+        n_freight, n_capacity, n_cost = feed_rows or row_counts(freight, capacity, cost)
+        self.freight, self.capacity, self.cost = freight, capacity, cost
+        self.freight_rows, self.capacity_rows = n_freight, n_capacity
+        self.max_rows = max_rows
+        self.lanes = broadcast_within(lane_quotes(freight), n_freight, max_rows)
+        self.plants = broadcast_within(plant_lookup(capacity, cost), n_capacity + n_cost, max_rows)
+        self.known_plants = broadcast_within(known_plants(capacity), n_capacity, max_rows)
+        self.rated_carriers = broadcast_within(rated_carriers(freight), n_freight, max_rows)
+
+    @classmethod
+    def of(cls, feeds: Feeds) -> "Lookups":
+        return cls(feeds.freight, feeds.capacity, feeds.cost)
+
+    def from_freight(self, df: DataFrame) -> DataFrame:
+        """``df`` (derived from the freight feed, never longer) marked for broadcast when small."""
+        return broadcast_within(df, self.freight_rows, self.max_rows)
+
+
 # ---------------------------------------------------------------- enriched orders
 
 
@@ -82,22 +116,20 @@ def pick_order_rows(orders: DataFrame) -> DataFrame:
     return first_per_key(orders, ["order_id"], [sort_key(c) for c in ORDER_PICK_COLUMNS])
 
 
-def enrich(picked: DataFrame, freight: DataFrame, capacity: DataFrame, cost: DataFrame) -> DataFrame:
+def enrich(picked: DataFrame, lookups: Lookups) -> DataFrame:
     """Validate picked order rows and attach lane, capacity, cost and delivery date."""
     valid = picked.where(F.col("unit_quantity") > 0).withColumn(
         "weight", F.coalesce(F.col("weight"), F.lit(0.0))
     )
-    lanes = broadcast_if_small(lane_quotes(freight))
-    plants = broadcast_if_small(plant_lookup(capacity, cost))
-    joined = valid.join(lanes, ["carrier", "origin_port", "destination_port"], "left").join(
-        plants, "plant_code", "left"
+    joined = valid.join(lookups.lanes, ["carrier", "origin_port", "destination_port"], "left").join(
+        lookups.plants, "plant_code", "left"
     )
     return joined.withColumn(
         "estimated_delivery_date", F.date_add(F.col("order_date"), F.col("tpt_day_cnt"))
     ).select(*ENRICHED_COLUMNS)
 
 
-def enriched_orders(feeds: Feeds) -> DataFrame:
+def enriched_orders(feeds: Feeds, lookups: Lookups | None = None) -> DataFrame:
     """One validated order per order id with its lane, warehouse figures and delivery date.
 
     The earliest row of each order wins (ties broken on the other columns);
@@ -105,7 +137,7 @@ def enriched_orders(feeds: Feeds) -> DataFrame:
     weight becomes 0.0 (NaN stays).  The products catalogue removes nothing,
     so it is not joined.
     """
-    return enrich(pick_order_rows(feeds.orders), feeds.freight, feeds.capacity, feeds.cost)
+    return enrich(pick_order_rows(feeds.orders), lookups or Lookups.of(feeds))
 
 
 # ---------------------------------------------------------------- star schema
@@ -135,24 +167,24 @@ def dim_carriers(freight: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def plant_product_bridge(products: DataFrame, capacity: DataFrame) -> DataFrame:
+def plant_product_bridge(products: DataFrame, lookups: Lookups) -> DataFrame:
     """Distinct (plant, product) pairs of plants that have a capacity row."""
     return (
-        products.join(broadcast_if_small(known_plants(capacity)), "plant_code", "left_semi")
+        products.join(lookups.known_plants, "plant_code", "left_semi")
         .select(F.col("plant_code").alias("plant_id"), "product_id")
         .distinct()
     )
 
 
-def known_fact_rows(enriched: DataFrame, freight: DataFrame, capacity: DataFrame) -> DataFrame:
+def known_fact_rows(enriched: DataFrame, lookups: Lookups) -> DataFrame:
     """Enriched rows whose plant has capacity and whose carrier has a rate (semi joins)."""
-    return enriched.join(broadcast_if_small(known_plants(capacity)), "plant_code", "left_semi").join(
-        broadcast_if_small(rated_carriers(freight)), "carrier", "left_semi"
+    return enriched.join(lookups.known_plants, "plant_code", "left_semi").join(
+        lookups.rated_carriers, "carrier", "left_semi"
     )
 
 
-def fact_orders_from(enriched: DataFrame, freight: DataFrame, capacity: DataFrame) -> DataFrame:
-    return known_fact_rows(enriched, freight, capacity).select(
+def fact_orders_from(enriched: DataFrame, lookups: Lookups) -> DataFrame:
+    return known_fact_rows(enriched, lookups).select(
         "order_id",
         "product_id",
         F.col("plant_code").alias("plant_id"),
@@ -168,8 +200,9 @@ def fact_orders_from(enriched: DataFrame, freight: DataFrame, capacity: DataFram
 
 def fact_orders(feeds: Feeds, enriched: DataFrame | None = None) -> DataFrame:
     """Enriched orders whose warehouse and carrier are known; product and lane need not be."""
-    enriched = enriched if enriched is not None else enriched_orders(feeds)
-    return fact_orders_from(enriched, feeds.freight, feeds.capacity)
+    lookups = Lookups.of(feeds)
+    enriched = enriched if enriched is not None else enriched_orders(feeds, lookups)
+    return fact_orders_from(enriched, lookups)
 
 
 # ---------------------------------------------------------------- analytics
@@ -208,13 +241,13 @@ def warehouse_health_daily(enriched: DataFrame, report_date: dt.date | None = No
     return _health(enriched, ["plant_code", "order_date"], report_date)
 
 
-def carrier_performance(enriched: DataFrame, freight: DataFrame) -> DataFrame:
+def carrier_performance(enriched: DataFrame, lookups: Lookups) -> DataFrame:
     """Mean quoted transit per rated carrier and destination port, dense-ranked from fastest."""
     per_port = (
         enriched.groupBy(F.col("carrier").alias("carrier_id"), "destination_port")
         .agg(F.avg("tpt_day_cnt").alias("avg_transit_days"), F.count("order_id").alias("order_count"))
         .join(
-            broadcast_if_small(rated_carriers(freight).withColumnRenamed("carrier", "carrier_id")),
+            lookups.rated_carriers.withColumnRenamed("carrier", "carrier_id"),
             "carrier_id",
             "left_semi",
         )
@@ -223,19 +256,15 @@ def carrier_performance(enriched: DataFrame, freight: DataFrame) -> DataFrame:
     return ranked.select("carrier_id", "destination_port", "avg_transit_days", "order_count", "rank_by_speed")
 
 
-def carrier_performance_fanout(performance: DataFrame, carriers: DataFrame) -> DataFrame:
+def carrier_performance_fanout(performance: DataFrame, carriers: DataFrame, lookups: Lookups) -> DataFrame:
     """Each performance row repeated once per carrier dimension row of its carrier."""
-    return performance.join(broadcast_if_small(carriers.select("carrier_id")), "carrier_id", "inner").select(
+    lanes = lookups.from_freight(carriers.select("carrier_id"))
+    return performance.join(lanes, "carrier_id", "inner").select(
         "carrier_id", "destination_port", "avg_transit_days", "order_count", "rank_by_speed"
     )
 
 
-def order_routing_priority(
-    enriched: DataFrame,
-    health: DataFrame,
-    freight: DataFrame,
-    capacity: DataFrame,
-) -> DataFrame:
+def order_routing_priority(enriched: DataFrame, health: DataFrame, lookups: Lookups) -> DataFrame:
     """Per fact order: risk score from plant utilisation and transit days, dense-ranked over all orders.
 
     The ranking covers every enriched order; only then are non-fact orders
@@ -252,7 +281,7 @@ def order_routing_priority(
         .join(utilization, "plant_code", "left")
         .withColumn("risk_score", risk_score("utilization_pct", "tpt_day_cnt"))
     )
-    facts = known_fact_rows(scored, freight, capacity).where(F.col("order_id").isNotNull())
+    facts = known_fact_rows(scored, lookups).where(F.col("order_id").isNotNull())
     ranked = with_dense_rank(facts, "risk_score", "risk_rank", ascending=False, nulls_last=True, ranked_over=scored)
     return ranked.select(
         "order_id",

@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargolake.functions.scalar import utilization_tier
-from cargolake.operators.broadcast import broadcast_if_small
 from cargolake.operators.ranking import rank_within_groups, sort_key
 from cargolake.operators.running import running_count_and_sum
-from cargolake.plans.mart import rated_carriers
+from cargolake.plans.mart import Lookups
 
 UTILIZATION_THRESHOLD = 90.0
 OVERFLOW_THRESHOLD = 3
@@ -72,13 +71,9 @@ def running_order_totals(enriched: DataFrame) -> DataFrame:
     return out.select("order_id", "plant_code", "order_date", "running_order_count", "running_order_id_sum")
 
 
-def carriers_without_rates(enriched: DataFrame, freight: DataFrame) -> DataFrame:
+def carriers_without_rates(enriched: DataFrame, lookups: Lookups) -> DataFrame:
     """Distinct order carriers with no freight rate row; a null carrier is reported too."""
-    return (
-        enriched.select("carrier")
-        .distinct()
-        .join(broadcast_if_small(rated_carriers(freight)), "carrier", "left_anti")
-    )
+    return enriched.select("carrier").distinct().join(lookups.rated_carriers, "carrier", "left_anti")
 
 
 def cost_per_utilization_tier(health: DataFrame) -> DataFrame:

@@ -33,16 +33,22 @@ class Mart:
     def __init__(self, feeds: Feeds, report_date: dt.date | None = REPORT_DATE):
         self.feeds = feeds
         self.report_date = report_date
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, object] = {}
 
     def _get(self, name: str, build) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = build()
         return self._cache[name]
 
+    @property
+    def lookups(self) -> mart.Lookups:
+        if "lookups" not in self._cache:
+            self._cache["lookups"] = mart.Lookups.of(self.feeds)
+        return self._cache["lookups"]
+
     @property
     def enriched(self) -> DataFrame:
-        return self._get("enriched", lambda: mart.enriched_orders(self.feeds))
+        return self._get("enriched", lambda: mart.enriched_orders(self.feeds, self.lookups))
 
     @property
     def dim_warehouses(self) -> DataFrame:
@@ -59,13 +65,13 @@ class Mart:
     @property
     def bridge(self) -> DataFrame:
         return self._get(
-            "bridge", lambda: mart.plant_product_bridge(self.feeds.products, self.feeds.capacity)
+            "bridge", lambda: mart.plant_product_bridge(self.feeds.products, self.lookups)
         )
 
     @property
     def fact(self) -> DataFrame:
         return self._get(
-            "fact", lambda: mart.fact_orders_from(self.enriched, self.feeds.freight, self.feeds.capacity)
+            "fact", lambda: mart.fact_orders_from(self.enriched, self.lookups)
         )
 
     @property
@@ -78,21 +84,20 @@ class Mart:
 
     @property
     def performance(self) -> DataFrame:
-        return self._get("performance", lambda: mart.carrier_performance(self.enriched, self.feeds.freight))
+        return self._get("performance", lambda: mart.carrier_performance(self.enriched, self.lookups))
 
     @property
     def performance_fanout(self) -> DataFrame:
         return self._get(
-            "performance_fanout", lambda: mart.carrier_performance_fanout(self.performance, self.dim_carriers)
+            "performance_fanout",
+            lambda: mart.carrier_performance_fanout(self.performance, self.dim_carriers, self.lookups),
         )
 
     @property
     def priority(self) -> DataFrame:
         return self._get(
             "priority",
-            lambda: mart.order_routing_priority(
-                self.enriched, self.health, self.feeds.freight, self.feeds.capacity
-            ),
+            lambda: mart.order_routing_priority(self.enriched, self.health, self.lookups),
         )
 
     def tables(self) -> dict[str, DataFrame]:
@@ -193,7 +198,7 @@ def running_order_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def carriers_without_rates(spark: SparkSession, folder: str) -> DataFrame:
     m = open_mart(spark, folder)
-    return reports.carriers_without_rates(m.enriched, m.feeds.freight)
+    return reports.carriers_without_rates(m.enriched, m.lookups)
 
 
 def cost_per_utilization_tier(spark: SparkSession, folder: str) -> DataFrame:
@@ -411,7 +416,7 @@ def batch_elt(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_run(spark: SparkSession, folder: str) -> DataFrame:
     run, feeds = _batch(spark, folder)
-    return jobs.report_counts(run, feeds.freight)
+    return jobs.report_counts(run, mart.Lookups.of(feeds))
 
 
 def dashboard_run(spark: SparkSession, folder: str) -> DataFrame:
