@@ -1,28 +1,50 @@
 """Running totals that do not sort a whole partition key in one task.
 
-A running count (and sum) within ``partition`` ordered by
-``(coarse, fine...)`` is split in two levels:
+A running count (and sum) within ``partition`` ordered by ``(coarse, fine)``
+is split into levels:
 
 1. totals per ``(partition, coarse)`` are aggregated map-side and turned into
    "everything before this coarse value" offsets with a small window;
-2. a window over ``(partition, coarse)`` numbers the rows inside each coarse
-   value, and the offset is added back with a size-checked join.
+2. optionally, rows of one ``(partition, coarse)`` are cut into ranges of the
+   fine key (``fine_width`` wide); totals per range give "everything before
+   this range" offsets the same way;
+3. a window over the smallest level numbers the rows inside it, and the
+   offsets are added back with joins on the small offset tables.
 
 For orders this means a warehouse holding a large share of all rows is cut
-into one window partition per order day instead of one sort over the whole
-warehouse.
+into one window partition per order day, and a busy day into id ranges,
+instead of one sort over the whole warehouse.  Ranges keep the fine order,
+so the result is exactly the single-sort result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargolake.operators.ranking import null_safe_join, sort_key
 
 
+def _prefix_offsets(totals: DataFrame, groups: Sequence[str], order: str, n: str, s: str) -> DataFrame:
+    """Per row of ``totals``: sums of ``n`` and ``s`` over the earlier rows of its group."""
+    before = Window.partitionBy(*groups).orderBy(sort_key(order)).rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select(
+        *groups,
+        order,
+        F.coalesce(F.sum(n).over(before), F.lit(0)).alias(f"{n}_before"),
+        F.sum(s).over(before).alias(f"{s}_before"),
+    )
+
+
+def _add(a: Column, b: Column, sum_type: str) -> Column:
+    """a + b where null means "nothing summed yet"."""
+    return F.when(a.isNull() & b.isNull(), F.lit(None).cast(sum_type)).otherwise(
+        (F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))).cast(sum_type)
+    )
+
+
 def running_count_and_sum(
     df: DataFrame,
     partition: Sequence[str],
@@ -32,37 +54,52 @@ def running_count_and_sum(
     count_col: str,
     sum_col: str,
     sum_type: str = "decimal(38,0)",
+    fine_width: int | None = None,
 ) -> DataFrame:
     """Add a running row count and a running sum of ``summed`` (nulls skipped).
 
     Rows are ordered by ``coarse`` then ``fine``, each ascending with nulls
     first; the frame runs from the partition start to the current row.  The
     order must be total within a partition for the result to be repeatable.
+    With ``fine_width`` the first fine key (an integer) is also cut into
+    ranges of that width.
     """
     value = F.col(summed).cast(sum_type)
-    totals = df.groupBy(*partition, coarse).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(value).alias("_s"),
-    )
-    before = Window.partitionBy(*partition).orderBy(sort_key(coarse)).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *partition,
-        coarse,
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_prior_n"),
-        F.sum("_s").over(before).alias("_prior_s"),
-    )
+    work = df
+    if fine_width:
+        # Monotone in the fine key, so ranges keep the fine order.
+        work = df.withColumn("_range", F.floor(F.col(fine[0]) / F.lit(fine_width)))
+
+    # Level 1: offsets of each coarse value inside its partition.
+    coarse_totals = work.groupBy(*partition, coarse).agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
+    offsets = _prefix_offsets(coarse_totals, partition, coarse, "_n", "_s")
+    keys = [*partition, coarse]
+    if fine_width:
+        # Level 2: offsets of each fine range inside its (partition, coarse) group.
+        range_totals = work.groupBy(*partition, coarse, "_range").agg(
+            F.count(F.lit(1)).alias("_rn"), F.sum(value).alias("_rs")
+        )
+        range_offsets = _prefix_offsets(range_totals, [*partition, coarse], "_range", "_rn", "_rs")
+        offsets = null_safe_join(range_offsets, offsets, keys, "left")
+        offsets = offsets.select(
+            *keys,
+            "_range",
+            (F.col("_n_before") + F.col("_rn_before")).alias("_n_before"),
+            _add(F.col("_s_before"), F.col("_rs_before"), sum_type).alias("_s_before"),
+        )
+        keys = [*keys, "_range"]
+
     inside = (
-        Window.partitionBy(*partition, coarse)
+        Window.partitionBy(*keys)
         .orderBy(*[sort_key(c) for c in fine])
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    local = df.withColumn("_local_n", F.count(F.lit(1)).over(inside)).withColumn(
+    local = work.withColumn("_local_n", F.count(F.lit(1)).over(inside)).withColumn(
         "_local_s", F.sum(value).over(inside)
     )
-    joined = null_safe_join(local, offsets, [*partition, coarse], "left")
-    running_sum = F.when(
-        F.col("_prior_s").isNull() & F.col("_local_s").isNull(), F.lit(None).cast(sum_type)
-    ).otherwise((F.coalesce("_prior_s", F.lit(0)) + F.coalesce("_local_s", F.lit(0))).cast(sum_type))
-    return joined.withColumn(count_col, (F.col("_prior_n") + F.col("_local_n")).cast("bigint")).withColumn(
-        sum_col, running_sum
-    ).drop("_local_n", "_local_s", "_prior_n", "_prior_s")
+    joined = null_safe_join(local, offsets, keys, "left")
+    return (
+        joined.withColumn(count_col, (F.col("_n_before") + F.col("_local_n")).cast("bigint"))
+        .withColumn(sum_col, _add(F.col("_s_before"), F.col("_local_s"), sum_type))
+        .drop("_local_n", "_local_s", "_n_before", "_s_before", "_range")
+    )

@@ -155,7 +155,7 @@ def report_datasets(run: BatchRun, lookups: mart.Lookups) -> dict[str, DataFrame
         "orders_per_warehouse": reports.orders_per_warehouse(enriched),
         "carrier_rank_per_port": reports.carrier_rank_per_port(performance),
         "overflow_days": reports.overflow_days(enriched),
-        "running_order_totals": reports.running_order_totals(enriched),
+        "running_order_totals": reports.running_order_totals(enriched, reports.id_range_width(enriched)),
         "carriers_without_rates": reports.carriers_without_rates(enriched, lookups),
         "cost_per_utilization_tier": reports.cost_per_utilization_tier(health),
         "orders_per_port": reports.orders_per_port(enriched),

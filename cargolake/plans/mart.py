@@ -59,9 +59,13 @@ def lane_quotes(freight: DataFrame) -> DataFrame:
 
 def plant_lookup(capacity: DataFrame, cost: DataFrame) -> DataFrame:
     """One row per plant code with its lowest daily capacity and lowest storage cost."""
-    cap = capacity.groupBy("plant_code").agg(F.min("daily_capacity").alias("daily_capacity"))
-    cst = cost.groupBy("plant_code").agg(F.min("unit_storage_cost").alias("unit_storage_cost"))
-    return cap.join(cst, "plant_code", "full")
+    # One aggregate over both feeds instead of a full outer join of two.
+    both = capacity.select("plant_code", "daily_capacity", F.lit(None).cast("double").alias("unit_storage_cost")).unionByName(
+        cost.select("plant_code", F.lit(None).cast("int").alias("daily_capacity"), "unit_storage_cost")
+    )
+    return both.groupBy("plant_code").agg(
+        F.min("daily_capacity").alias("daily_capacity"), F.min("unit_storage_cost").alias("unit_storage_cost")
+    )
 
 
 def known_plants(capacity: DataFrame) -> DataFrame:

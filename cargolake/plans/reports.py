@@ -56,8 +56,24 @@ def overflow_days(enriched: DataFrame, threshold: int = OVERFLOW_THRESHOLD) -> D
     )
 
 
-def running_order_totals(enriched: DataFrame) -> DataFrame:
-    """Per plant, in (date, id) order: a running row count and a running sum of order ids."""
+# Order-id ranges a busy (warehouse, day) is cut into for the running totals.
+ID_RANGES = 1024
+
+
+def id_range_width(orders: DataFrame, ranges: int = ID_RANGES) -> int:
+    """Width that cuts the span of order ids into about ``ranges`` ranges (one small aggregate)."""
+    lo, hi = orders.agg(F.min("order_id"), F.max("order_id")).first()
+    if lo is None:
+        return 1
+    return max(1, -(-(hi - lo + 1) // ranges))
+
+
+def running_order_totals(enriched: DataFrame, id_width: int | None = None) -> DataFrame:
+    """Per plant, in (date, id) order: a running row count and a running sum of order ids.
+
+    With ``id_width`` each (plant, day) is also cut into order-id ranges of
+    that width, so a busy day is numbered by many tasks.
+    """
     base = enriched.select("order_id", "plant_code", "order_date")
     out = running_count_and_sum(
         base,
@@ -67,6 +83,7 @@ def running_order_totals(enriched: DataFrame) -> DataFrame:
         summed="order_id",
         count_col="running_order_count",
         sum_col="running_order_id_sum",
+        fine_width=id_width,
     )
     return out.select("order_id", "plant_code", "order_date", "running_order_count", "running_order_id_sum")
 

@@ -193,7 +193,8 @@ def overflow_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def running_order_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.running_order_totals(open_mart(spark, folder).enriched)
+    m = open_mart(spark, folder)
+    return reports.running_order_totals(m.enriched, reports.id_range_width(m.feeds.orders))
 
 
 def carriers_without_rates(spark: SparkSession, folder: str) -> DataFrame:

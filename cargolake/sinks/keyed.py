@@ -61,16 +61,15 @@ def insert_if_absent(
     keys: Sequence[str],
     order: Sequence[str] | None = None,
 ) -> int:
-    """Append the rows whose key is new to ``target``; return how many were inserted."""
-    new_rows = rows_to_insert(incoming, read_target(spark, target), keys, order)
-    # Counted before the append, against the same state of the target that
-    # the append itself reads.
-    inserted = new_rows.count()
-    if inserted:
-        new_rows.write.mode("append").parquet(target)
-    elif read_target(spark, target) is None:
-        new_rows.limit(0).write.mode("append").parquet(target)
-    return inserted
+    """Append the rows whose key is new to ``target``; return how many were inserted.
+
+    The incoming plan runs once (the append); the number inserted is the
+    growth of the target, counted before and after from file metadata.
+    """
+    existing = read_target(spark, target)
+    before = existing.count() if existing is not None else 0
+    rows_to_insert(incoming, existing, keys, order).write.mode("append").parquet(target)
+    return spark.read.parquet(target).count() - before
 
 
 def max_id(existing: DataFrame | None, id_col: str) -> int:
