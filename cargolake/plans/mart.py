@@ -245,8 +245,12 @@ def warehouse_health_daily(enriched: DataFrame, report_date: dt.date | None = No
     return _health(enriched, ["plant_code", "order_date"], report_date)
 
 
-def carrier_performance(enriched: DataFrame, lookups: Lookups) -> DataFrame:
-    """Mean quoted transit per rated carrier and destination port, dense-ranked from fastest."""
+def carrier_performance(enriched: DataFrame, lookups: Lookups, nulls_last: bool = False) -> DataFrame:
+    """Mean quoted transit per rated carrier and destination port, dense-ranked from fastest.
+
+    A (carrier, port) whose orders matched no lane has a null mean, which
+    ranks first unless ``nulls_last``.
+    """
     per_port = (
         enriched.groupBy(F.col("carrier").alias("carrier_id"), "destination_port")
         .agg(F.avg("tpt_day_cnt").alias("avg_transit_days"), F.count("order_id").alias("order_count"))
@@ -256,7 +260,7 @@ def carrier_performance(enriched: DataFrame, lookups: Lookups) -> DataFrame:
             "left_semi",
         )
     )
-    ranked = with_dense_rank(per_port, "avg_transit_days", "rank_by_speed", ascending=True, nulls_last=False)
+    ranked = with_dense_rank(per_port, "avg_transit_days", "rank_by_speed", ascending=True, nulls_last=nulls_last)
     return ranked.select("carrier_id", "destination_port", "avg_transit_days", "order_count", "rank_by_speed")
 
 

@@ -26,12 +26,16 @@ def overloaded_warehouses(health: DataFrame, threshold: float = UTILIZATION_THRE
     return health.where(F.col("utilization_pct") > F.lit(float(threshold)))
 
 
-def fastest_carriers(enriched: DataFrame, k: int = TOP_CARRIERS) -> DataFrame:
-    """The ``k`` carriers with the lowest mean quoted transit; unmatched carriers (null mean) first."""
+def fastest_carriers(enriched: DataFrame, k: int = TOP_CARRIERS, nulls_last: bool = False) -> DataFrame:
+    """The ``k`` carriers with the lowest mean quoted transit.
+
+    Carriers whose orders matched no lane (null mean) come first unless
+    ``nulls_last``; ties go to the smaller carrier code.
+    """
     per_carrier = enriched.groupBy("carrier").agg(
         F.avg("tpt_day_cnt").alias("avg_transit_days"), F.count("order_id").alias("order_count")
     )
-    return per_carrier.orderBy(sort_key("avg_transit_days"), sort_key("carrier")).limit(k)
+    return per_carrier.orderBy(sort_key("avg_transit_days", nulls_last=nulls_last), sort_key("carrier")).limit(k)
 
 
 def orders_per_warehouse(enriched: DataFrame) -> DataFrame:
@@ -39,10 +43,14 @@ def orders_per_warehouse(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy("plant_code").agg(F.count("order_id").alias("total_orders"))
 
 
-def carrier_rank_per_port(performance: DataFrame) -> DataFrame:
+def carrier_rank_per_port(performance: DataFrame, nulls_last: bool = False) -> DataFrame:
     """Performance rows re-ranked (with gaps) by mean transit inside each destination port."""
     ranked = rank_within_groups(
-        performance.drop("rank_by_speed"), ["destination_port"], "avg_transit_days", "rank_by_speed"
+        performance.drop("rank_by_speed"),
+        ["destination_port"],
+        "avg_transit_days",
+        "rank_by_speed",
+        nulls_last=nulls_last,
     )
     return ranked.select("carrier_id", "destination_port", "avg_transit_days", "order_count", "rank_by_speed")
 
