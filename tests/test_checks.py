@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cargolake import runs
-from tests.oracle import assert_same_rows
+from tests.sql_compare import assert_same_rows
 
 
 @pytest.mark.parametrize(

@@ -9,7 +9,7 @@ import pytest
 from cargolake import runs
 from cargolake.plans import jobs
 from cargolake.sources.feeds import load_feeds
-from tests.oracle import assert_same_rows
+from tests.sql_compare import assert_same_rows
 
 
 @pytest.mark.parametrize("name", ["batch_elt", "report_run", "dashboard_run"])

@@ -8,7 +8,7 @@ import pytest
 
 from cargolake import runs
 from cargolake.sources import notices
-from tests.oracle import assert_same_rows
+from tests.sql_compare import assert_same_rows
 
 
 @pytest.mark.parametrize("name", ["put_event_records", "object_arrivals", "arrival_log"])

@@ -8,7 +8,7 @@ import pytest
 
 from cargolake import runs
 from cargolake.sinks import keyed
-from tests.oracle import duckdb_rows
+from tests.sql_compare import duckdb_rows
 
 
 @pytest.fixture(scope="module")
@@ -133,6 +133,6 @@ def test_order_lookup_keeps_full_ranks(spark, sf):
     ],
 )
 def test_load_results_match_reference_sql(spark, sf, name):
-    from tests.oracle import assert_same_rows
+    from tests.sql_compare import assert_same_rows
 
     assert_same_rows(getattr(runs, name)(spark, sf), sf, name)
