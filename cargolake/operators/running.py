@@ -3,13 +3,13 @@
 A running count (and sum) within ``partition`` ordered by ``(coarse, fine)``
 is split into levels:
 
-1. totals per ``(partition, coarse)`` are aggregated map-side and turned into
-   "everything before this coarse value" offsets with a small window;
-2. optionally, rows of one ``(partition, coarse)`` are cut into ranges of the
-   fine key (``fine_width`` wide); totals per range give "everything before
-   this range" offsets the same way;
-3. a window over the smallest level numbers the rows inside it, and the
-   offsets are added back with joins on the small offset tables.
+1. optionally, rows of one ``(partition, coarse)`` are cut into ranges of the
+   fine key (``fine_width`` wide);
+2. totals per ``(partition, coarse[, range])`` are aggregated map-side and
+   turned into "everything before this group" offsets with a window over
+   those totals, which are few per partition;
+3. a window over each ``(partition, coarse[, range])`` numbers its rows, and
+   the offsets are added back with a join on the small offset table.
 
 For orders this means a warehouse holding a large share of all rows is cut
 into one window partition per order day, and a busy day into id ranges,
@@ -27,17 +27,6 @@ from pyspark.sql import functions as F
 from cargolake.operators.ranking import null_safe_join, sort_key
 
 
-def _prefix_offsets(totals: DataFrame, groups: Sequence[str], order: str, n: str, s: str) -> DataFrame:
-    """Per row of ``totals``: sums of ``n`` and ``s`` over the earlier rows of its group."""
-    before = Window.partitionBy(*groups).orderBy(sort_key(order)).rowsBetween(Window.unboundedPreceding, -1)
-    return totals.select(
-        *groups,
-        order,
-        F.coalesce(F.sum(n).over(before), F.lit(0)).alias(f"{n}_before"),
-        F.sum(s).over(before).alias(f"{s}_before"),
-    )
-
-
 def _add(a: Column, b: Column, sum_type: str) -> Column:
     """a + b where null means "nothing summed yet"."""
     return F.when(a.isNull() & b.isNull(), F.lit(None).cast(sum_type)).otherwise(
@@ -66,28 +55,28 @@ def running_count_and_sum(
     """
     value = F.col(summed).cast(sum_type)
     work = df
+    levels = [coarse]
     if fine_width:
         # Monotone in the fine key, so ranges keep the fine order.
         work = df.withColumn("_range", F.floor(F.col(fine[0]) / F.lit(fine_width)))
-
-    # Level 1: offsets of each coarse value inside its partition.
-    coarse_totals = work.groupBy(*partition, coarse).agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
-    offsets = _prefix_offsets(coarse_totals, partition, coarse, "_n", "_s")
-    keys = [*partition, coarse]
-    if fine_width:
-        # Level 2: offsets of each fine range inside its (partition, coarse) group.
-        range_totals = work.groupBy(*partition, coarse, "_range").agg(
-            F.count(F.lit(1)).alias("_rn"), F.sum(value).alias("_rs")
-        )
-        range_offsets = _prefix_offsets(range_totals, [*partition, coarse], "_range", "_rn", "_rs")
-        offsets = null_safe_join(range_offsets, offsets, keys, "left")
-        offsets = offsets.select(
-            *keys,
-            "_range",
-            (F.col("_n_before") + F.col("_rn_before")).alias("_n_before"),
-            _add(F.col("_s_before"), F.col("_rs_before"), sum_type).alias("_s_before"),
-        )
-        keys = [*keys, "_range"]
+        levels.append("_range")
+
+    # Totals per (partition, levels), aggregated map-side, and for each the
+    # totals of everything before it in its partition: one small window over
+    # at most (coarse values x ranges) rows per partition.
+    totals = work.groupBy(*partition, *levels).agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
+    before = (
+        Window.partitionBy(*partition)
+        .orderBy(*[sort_key(c) for c in levels])
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    offsets = totals.select(
+        *partition,
+        *levels,
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
+        F.sum("_s").over(before).alias("_s_before"),
+    )
+    keys = [*partition, *levels]
 
     inside = (
         Window.partitionBy(*keys)

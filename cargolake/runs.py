@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from cargolake.plans import checks, dashboard, jobs, mart, reports
 from cargolake.schemas import FEED_TABLES, PRIMARY_KEYS, STAR_TABLES, SURROGATE_IDS
-from cargolake.session import new_work_dir
+from cargolake.session import checkpoint_root, new_work_dir
 from cargolake.sinks import catalog, files, keyed
 from cargolake.sources import notices
 from cargolake.sources.feeds import Feeds, load_feeds, read_feed, read_table
@@ -28,13 +28,27 @@ REPORT_DATE = dt.date(2026, 7, 1)
 
 
 class Mart:
-    """Lazily built mart tables over one set of feeds, each built once."""
+    """Lazily built mart tables over one set of feeds, each built once.
 
-    def __init__(self, feeds: Feeds, report_date: dt.date | None = REPORT_DATE):
+    With ``materialize`` the enriched orders are checkpointed (written once
+    to the shared checkpoint folder) the first time they are needed, so a
+    job that derives several tables, or runs several actions, deduplicates
+    the orders only once.
+    """
+
+    def __init__(self, feeds: Feeds, report_date: dt.date | None = REPORT_DATE, materialize: bool = False):
         self.feeds = feeds
         self.report_date = report_date
+        self.materialize = materialize
         self._cache: dict[str, object] = {}
 
+    def with_report_date(self, report_date: dt.date | None) -> "Mart":
+        """The same feeds, lookups and enriched orders, stamped with another report date."""
+        other = Mart(self.feeds, report_date, self.materialize)
+        other._cache["lookups"] = self.lookups
+        other._cache["enriched"] = self.enriched
+        return other
+
     def _get(self, name: str, build) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = build()
@@ -48,7 +62,14 @@ class Mart:
 
     @property
     def enriched(self) -> DataFrame:
-        return self._get("enriched", lambda: mart.enriched_orders(self.feeds, self.lookups))
+        return self._get("enriched", self._build_enriched)
+
+    def _build_enriched(self) -> DataFrame:
+        enriched = mart.enriched_orders(self.feeds, self.lookups)
+        if self.materialize:
+            checkpoint_root(enriched.sparkSession)
+            enriched = enriched.checkpoint(eager=True)
+        return enriched
 
     @property
     def dim_warehouses(self) -> DataFrame:
@@ -114,8 +135,10 @@ class Mart:
         }
 
 
-def open_mart(spark: SparkSession, folder: str, report_date: dt.date | None = REPORT_DATE) -> Mart:
-    return Mart(load_feeds(spark, folder), report_date)
+def open_mart(
+    spark: SparkSession, folder: str, report_date: dt.date | None = REPORT_DATE, materialize: bool = False
+) -> Mart:
+    return Mart(load_feeds(spark, folder), report_date, materialize)
 
 
 # ---------------------------------------------------------------- mart tables
@@ -272,19 +295,19 @@ def feed_schema_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.foreign_key_violations(open_mart(spark, folder).tables())
+    return checks.foreign_key_violations(open_mart(spark, folder, materialize=True).tables())
 
 
 def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.primary_key_violations(open_mart(spark, folder).tables())
+    return checks.primary_key_violations(open_mart(spark, folder, materialize=True).tables())
 
 
 def conform_types(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.conform_types(open_mart(spark, folder).tables())
+    return checks.conform_types(open_mart(spark, folder, materialize=True).tables())
 
 
 def quarantined_load_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.quarantined_load_rows(open_mart(spark, folder).tables())
+    return checks.quarantined_load_rows(open_mart(spark, folder, materialize=True).tables())
 
 
 # ---------------------------------------------------------------- sinks and loads
@@ -296,12 +319,13 @@ def raw_csv_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curated_parquet_sink(spark: SparkSession, folder: str) -> DataFrame:
-    return files.curated_parquet_sink(spark, open_mart(spark, folder).tables(), new_work_dir(spark, "curated"))
+    tables = open_mart(spark, folder, materialize=True).tables()
+    return files.curated_parquet_sink(spark, tables, new_work_dir(spark, "curated"))
 
 
 def publish_catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.publish_catalog_tables(
-        spark, open_mart(spark, folder).tables(), location=new_work_dir(spark, "catalog")
+        spark, open_mart(spark, folder, materialize=True).tables(), location=new_work_dir(spark, "catalog")
     )
 
 
@@ -310,7 +334,7 @@ DIM_CARRIER_ORDER = ["origin_port", "destination_port", "tpt_day_cnt"]
 
 
 def star_insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
-    tables = open_mart(spark, folder).tables()
+    tables = open_mart(spark, folder, materialize=True).tables()
     root = new_work_dir(spark, "star-targets")
     results = []
     for run in (1, 2):
@@ -337,7 +361,7 @@ def dim_carriers_insert_if_absent(spark: SparkSession, folder: str) -> DataFrame
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    fact = open_mart(spark, folder).fact
+    fact = open_mart(spark, folder, materialize=True).fact
     target = f"{new_work_dir(spark, 'fact-target')}/fact_orders"
     keyed.insert_if_absent(spark, fact, target, ["order_id"])
     probe = fact.agg(F.max("order_id")).first()[0]
@@ -356,24 +380,24 @@ def _snapshot_twice(spark: SparkSession, first: DataFrame, second: DataFrame, ta
 
 
 def warehouse_health_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    feeds = load_feeds(spark, folder)
-    first = Mart(feeds, REPORT_DATE).health
-    second = Mart(feeds, REPORT_DATE + dt.timedelta(days=1)).health
+    first_run = open_mart(spark, folder, materialize=True)
+    first = first_run.health
+    second = first_run.with_report_date(REPORT_DATE + dt.timedelta(days=1)).health
     return _snapshot_twice(spark, first, second, "warehouse_health")
 
 
 def carrier_performance_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    performance = open_mart(spark, folder).performance
+    performance = open_mart(spark, folder, materialize=True).performance
     return _snapshot_twice(spark, performance, performance, "carrier_performance")
 
 
 def routing_priority_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    priority = open_mart(spark, folder).priority
+    priority = open_mart(spark, folder, materialize=True).priority
     return _snapshot_twice(spark, priority, priority, "order_routing_priority")
 
 
 def order_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    m = open_mart(spark, folder)
+    m = open_mart(spark, folder, materialize=True)
     lowest, highest = m.fact.agg(F.min("order_id"), F.max("order_id")).first()
     ids = [i for i in (lowest, highest, 1) if i is not None]
     return reports.order_lookup(m.priority, ids)
