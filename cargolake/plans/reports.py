@@ -64,16 +64,20 @@ def overflow_days(enriched: DataFrame, threshold: int = OVERFLOW_THRESHOLD) -> D
     )
 
 
-# Order-id ranges a busy (warehouse, day) is cut into for the running totals.
+# Order-id ranges a busy (warehouse, day) is cut into for the running totals:
+# at most this many, and only about one per million order rows, so small
+# tables keep a single window per (warehouse, day).
 ID_RANGES = 1024
+ROWS_PER_RANGE = 1_000_000
 
 
-def id_range_width(orders: DataFrame, ranges: int = ID_RANGES) -> int:
-    """Width that cuts the span of order ids into about ``ranges`` ranges (one small aggregate)."""
-    lo, hi = orders.agg(F.min("order_id"), F.max("order_id")).first()
-    if lo is None:
-        return 1
-    return max(1, -(-(hi - lo + 1) // ranges))
+def id_range_width(orders: DataFrame, ranges: int = ID_RANGES, rows_per_range: int = ROWS_PER_RANGE) -> int | None:
+    """Width of the order-id ranges for ``running_order_totals``, or None for no ranges (one small aggregate)."""
+    n, lo, hi = orders.agg(F.count(F.lit(1)), F.min("order_id"), F.max("order_id")).first()
+    wanted = min(ranges, n // rows_per_range)
+    if lo is None or wanted < 2:
+        return None
+    return max(1, -(-(hi - lo + 1) // wanted))
 
 
 def running_order_totals(enriched: DataFrame, id_width: int | None = None) -> DataFrame:
