@@ -28,17 +28,42 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for a large cluster reading tens of terabytes of orders.  The
+# order-id shuffle of the deduplication moves every order row once, so it
+# starts with many partitions and lets adaptive execution coalesce them to
+# about 256 MB each (and split skewed ones); Parquet scans are cut into
+# 512 MB splits.  Broadcasts are decided by the row bounds in
+# ``cargolake.operators.broadcast`` and, for aggregates, by adaptive
+# execution's measured sizes under 64 MB.
+LARGE_CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1024 * 1024 * 1024),
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(512 * 1024 * 1024),
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
+
 def build_session(
     app_name: str = "cargolake",
     master: str | None = None,
     shuffle_partitions: int | None = None,
     extra_conf: dict[str, str] | None = None,
+    large_cluster: bool = False,
 ) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
+    """Create (or reuse) a session with the recommended settings.
+
+    ``large_cluster`` adds ``LARGE_CLUSTER_CONF`` (partition sizing for tens
+    of terabytes); ``shuffle_partitions`` and ``extra_conf`` override both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
+    if large_cluster:
+        conf.update(LARGE_CLUSTER_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
