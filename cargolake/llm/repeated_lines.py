@@ -14,7 +14,7 @@ where each block of them is looked up in the arrays at once.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargolake.llm.line_index import LineIndex
-from cargolake.llm.tables import read_table, text_slices, texts_of, written
+from cargolake.llm.tables import appended, carried, read_table, text_slices, texts_of, written
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
@@ -96,37 +96,41 @@ def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _without_lines(min_chars: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
-            kept, sizes, dropped = [], [], []
-            for text, hits in zip(texts_of(rows), rows.column("hits").to_pylist(), strict=True):
-                lines = text.split("\n")
-                sizes.append(len(lines))
-                if hits:
-                    gone = {np.array([h["key"], h["fingerprint"]], np.int64).tobytes() for h in hits}
-                    lines = [line for line in lines if line_hash(line, min_chars) not in gone]
-                dropped.append(sizes[-1] - len(lines))
-                kept.append("\n".join(lines))
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(dropped, pa.int64()), pa.array(kept, pa.string())],
-                ["doc_id", "n_lines", "n_dropped", "kept"],
-            )
+    def run(rows: pa.RecordBatch) -> list[pa.Array]:
+        kept, sizes, dropped = [], [], []
+        for text, hits in zip(texts_of(rows), rows.column("hits").to_pylist(), strict=True):
+            lines = text.split("\n")
+            sizes.append(len(lines))
+            if hits:
+                gone = {np.array([h["key"], h["fingerprint"]], np.int64).tobytes() for h in hits}
+                lines = [line for line in lines if line_hash(line, min_chars) not in gone]
+            dropped.append(sizes[-1] - len(lines))
+            kept.append("\n".join(lines))
+        return [pa.array(sizes, pa.int64()), pa.array(dropped, pa.int64()), pa.array(kept, pa.string())]
 
     return run
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS, keys_per_shard: int = KEYS_PER_SHARD
+    docs: DataFrame,
+    min_chars: int = MIN_CHARS,
+    min_documents: int = MIN_DOCUMENTS,
+    keys_per_shard: int = KEYS_PER_SHARD,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Drop lines that ``min_documents`` or more documents hold, except in the last of them.
 
     Returns ``doc_id``, ``n_lines`` (before), ``n_dropped`` and ``kept``, the other
     lines joined by line feeds.  A null or empty text is one empty line.  Each
     row counts as a document; rows that share the largest id all keep the line;
-    a null id counts as the smallest.  Extra columns are ignored.
+    a null id counts as the smallest.  Of other columns only those named in
+    ``carry`` stay, in a struct ``carried``.
     """
     texts = docs.select(
-        "doc_id", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"), F.coalesce("text", F.lit("")).alias("text")
+        "doc_id",
+        F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"),
+        F.coalesce("text", F.lit("")).alias("text"),
+        *carried(carry),
     )
     lines = written(
         texts.select("id", "text").mapInArrow(_hashed(min_chars), "id long, key long, fingerprint long"), "line-hashes"
@@ -160,9 +164,8 @@ def remove_repeated_lines(
         .groupBy("id")
         .agg(F.collect_list(F.struct("key", "fingerprint")).alias("hits"))
     )
-    return texts.join(hits, "id", "left").select("doc_id", "text", "hits").mapInArrow(
-        _without_lines(min_chars), "doc_id long, n_lines long, n_dropped long, kept string"
-    )
+    joined = texts.join(hits, "id", "left").drop("id")
+    return appended(joined, _without_lines(min_chars), "n_lines long, n_dropped long, kept string", ["text", "hits"])
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

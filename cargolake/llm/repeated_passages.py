@@ -17,7 +17,7 @@ another place, in the same text or in another one.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cargolake.llm.anchors import pieces
 from cargolake.llm.run_index import longest_other_match
-from cargolake.llm.tables import as_batch, read_table, text_slices, texts_of, written
+from cargolake.llm.tables import appended, as_batch, carried, read_table, text_slices, texts_of, written
 
 WINDOW_BYTES = 200
 INDEXED = 4096  # different pieces under one anchor that one index takes
@@ -35,13 +35,14 @@ INDEX_BYTES = 200_000  # text indexed at a time, if its anchors allow
 _KEY = ["id", "text_hash"]
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
+def _keyed(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Texts under a key that rows share only if both id and text are equal."""
     return docs.select(
         "doc_id",
         F.coalesce("doc_id", F.lit(-(1 << 63))).alias("id"),
         F.xxhash64("text").alias("text_hash"),
         F.coalesce("text", F.lit("")).alias("text"),
+        *carried(carry),
     )
 
 
@@ -236,41 +237,34 @@ def repeated_spans(texts: DataFrame, length: int = WINDOW_BYTES, indexed: int =
     return whole.unionByName(matched).unionByName(counted)
 
 
-def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in text_slices(batches):
-        sizes, removed, counts, kept = [], [], [], []
-        for text, spans in zip(texts_of(rows), rows.column("spans").to_pylist(), strict=True):
-            data, parts, end, runs = text.encode(), [], 0, 0
-            for span in sorted((s["begin"], s["end"]) for s in spans or ()):
-                if span[0] > end or not runs:
-                    parts.append(data[end : span[0]])
-                    runs += 1
-                end = max(end, span[1])
-            parts.append(data[end:])
-            rest = b"".join(parts)
-            sizes.append(len(data))
-            removed.append(len(data) - len(rest))
-            counts.append(runs)
-            kept.append(rest)
-        names = [n for n in rows.schema.names if n not in ("text", "spans")]
-        yield pa.RecordBatch.from_arrays(
-            [
-                *(rows.column(n) for n in names),
-                pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
-                pa.array(counts, pa.int64()), pa.array(kept, pa.binary()),
-            ],
-            [*names, "n_bytes", "n_removed", "n_spans", "kept"],
-        )
-
-
-def remove_repeated_passages(docs: DataFrame, length: int = WINDOW_BYTES, indexed: int = INDEXED) -> DataFrame:
+def _without_spans(rows: pa.RecordBatch) -> list[pa.Array]:
+    sizes, removed, counts, kept = [], [], [], []
+    for text, spans in zip(texts_of(rows), rows.column("spans").to_pylist(), strict=True):
+        data, parts, end, runs = text.encode(), [], 0, 0
+        for span in sorted((s["begin"], s["end"]) for s in spans or ()):
+            if span[0] > end or not runs:
+                parts.append(data[end : span[0]])
+                runs += 1
+            end = max(end, span[1])
+        parts.append(data[end:])
+        rest = b"".join(parts)
+        sizes.append(len(data))
+        removed.append(len(data) - len(rest))
+        counts.append(runs)
+        kept.append(rest)
+    return [*(pa.array(column, pa.int64()) for column in (sizes, removed, counts)), pa.array(kept, pa.binary())]
+
+
+def remove_repeated_passages(
+    docs: DataFrame, length: int = WINDOW_BYTES, indexed: int = INDEXED, carry: Sequence[str] = ()
+) -> DataFrame:
     """Drop every byte covered by a repeated window of ``length`` bytes (at least 64).
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
     runs) and ``kept`` (the remaining bytes; a cut may split a character).  Null
     texts count as empty; every row counts as a text of its own, so repeated
-    rows are copies of each other; an empty table gives an empty result; extra
-    columns are ignored.
+    rows are copies of each other; an empty table gives an empty result; of
+    other columns only those named in ``carry`` stay, in a struct ``carried``.
     """
     texts = _keyed(docs)
     spans = (
@@ -278,8 +272,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW_BYTES, indexe
         .groupBy(*_KEY)
         .agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     )
-    return texts.join(spans, _KEY, "left").select("doc_id", "text", "spans").mapInArrow(
-        _without_spans, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    joined = _keyed(docs, carry).join(spans, _KEY, "left").drop(*_KEY)
+    return appended(
+        joined, _without_spans, "n_bytes long, n_removed long, n_spans long, kept binary", ["text", "spans"]
     )
 
 

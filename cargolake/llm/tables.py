@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cargolake.session import new_work_dir
 
@@ -57,3 +59,23 @@ def as_batch(schema: pa.Schema, **columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(columns[field.name], type=field.type) for field in schema], schema=schema
     )
+
+
+def carried(columns: Sequence[str]) -> list[Column]:
+    """A struct ``carried`` of the named columns, for results that keep them; nothing if none is named."""
+    return [F.struct(*columns).alias("carried")] if columns else []
+
+
+def appended(
+    df: DataFrame, function: Callable[[pa.RecordBatch], list[pa.Array]], added: str, used: Sequence[str], limit: int = SLICE_BYTES
+) -> DataFrame:
+    """Add the columns ``added`` (a schema in DDL form) that ``function`` computes, and drop the ``used`` ones."""
+    new = StructType.fromDDL(added)
+    kept = [field for field in df.schema.fields if field.name not in used]
+    names = [field.name for field in kept]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches, limit=limit):
+            yield pa.RecordBatch.from_arrays([*map(rows.column, names), *function(rows)], [*names, *new.names])
+
+    return df.mapInArrow(run, StructType([*kept, *new.fields]))
