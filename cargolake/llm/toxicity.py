@@ -31,6 +31,7 @@ STRIDE = 16
 BUCKETS = 1 << 16
 INPUTS = 4
 THRESHOLD = 0.5
+PART = 200  # training texts held as arrays at a time
 
 
 def _letters(data: np.ndarray) -> np.ndarray:
@@ -59,12 +60,16 @@ class Words:
         return cls(buckets, counts, runs, lengths)
 
 
-def _evidence(owner: np.ndarray, buckets: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Smoothed log ratio, by bucket, of the shares of toxic and other texts that hold it."""
+def _holders(owner: np.ndarray, buckets: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """How many other and how many toxic texts hold each bucket (2, BUCKETS)."""
     seen = np.unique(owner.astype(np.int64) * BUCKETS + buckets)
     toxic = labels[seen // BUCKETS] > 0
-    bad = np.bincount(seen[toxic] % BUCKETS, minlength=BUCKETS)
-    good = np.bincount(seen[~toxic] % BUCKETS, minlength=BUCKETS)
+    return np.stack([np.bincount(seen[toxic == side] % BUCKETS, minlength=BUCKETS) for side in (False, True)])
+
+
+def _evidence(holders: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Smoothed log ratio, by bucket, of the shares of toxic and other texts that hold it."""
+    good, bad = holders
     ratio = np.log((bad + 0.5) / (labels.sum() + 1)) - np.log((good + 0.5) / (len(labels) - labels.sum() + 1))
     return (ratio * (bad + good) / (bad + good + 4)).astype(np.float32)
 
@@ -123,25 +128,35 @@ def fit(texts: list[str], labels: np.ndarray, seed: int = 0) -> ToxicityModel:
     """Fit on labelled texts: evidence from one half, network and scale from the other."""
     half = len(texts) // 2
     labels = np.asarray(labels, np.float32)
-    first = Words.of(texts[:half])
-    owner = np.repeat(np.arange(half), first.counts)
+    parts = [slice(a, min(a + PART, end)) for first, end in ((0, half), (half, len(texts))) for a in range(first, end, PART)]
+    word_holders, run_holders = np.zeros((2, 2, BUCKETS), np.int64)
+    for part in [p for p in parts if p.stop <= half]:
+        words = Words.of(texts[part])
+        owner = np.repeat(np.arange(len(words.counts)), words.counts)
+        word_holders += _holders(owner, words.words, labels[part])
+        run_holders += _holders(np.repeat(owner, words.lengths), words.runs, labels[part])
     model = ToxicityModel(
-        _evidence(owner, first.words, labels[:half]),
-        _evidence(np.repeat(owner, first.lengths), first.runs, labels[:half]),
+        _evidence(word_holders, labels[:half]),
+        _evidence(run_holders, labels[:half]),
         network.new_weights(INPUTS),
         np.array([1.0, 0.0, 0.0]),
     )
-    second, own = Words.of(texts[half:]), labels[half:]
-    x, present, text, evidence = model.windows(second)
-    # From each text its most suspicious window and one other.
-    order = np.lexsort((-evidence, text))
-    held = np.bincount(text, minlength=len(own))
-    start = np.cumsum(held) - held
-    chosen = order[start]
-    other = order[start + np.random.default_rng(seed).integers(0, held)]
-    chosen = np.concatenate([chosen, other[own == 0]])
-    model.weights = network.train(x[:, chosen], present[:, chosen], own[text[chosen]], seed=seed)
-    found = model.features(second)
+    rng, own, second = np.random.default_rng(seed), labels[half:], [p for p in parts if p.stop > half]
+    if not second:
+        return model
+    chosen = []
+    for part in second:
+        x, present, text, evidence = model.windows(Words.of(texts[part]))
+        # From each text its most suspicious window, and from the clean ones another.
+        order = np.lexsort((-evidence, text))
+        held = np.bincount(text, minlength=len(texts[part]))
+        start = np.cumsum(held) - held
+        others = order[start + rng.integers(0, held)][labels[part] == 0]
+        picked = np.concatenate([order[start], others])
+        chosen.append((x[:, picked], present[:, picked], labels[part][text[picked]]))
+    x, present, marks = (np.concatenate([c[i] for c in chosen], axis=-1 if i != 0 else 1) for i in range(3))
+    model.weights = network.train(x, present, marks, seed=seed)
+    found = np.concatenate([model.features(Words.of(texts[part])) for part in second])
     for _ in range(30):  # Newton steps of a logistic fit with a small penalty
         p = network.sigmoid(found @ model.scale)
         slope = found.T @ (p - own) + 0.1 * model.scale
