@@ -4,10 +4,9 @@ A join side is broadcast only when its row count is known to be under a
 limit: below it the side is shipped to every executor, above it the join
 falls back to a shuffle join (sort-merge, with adaptive skew splitting).
 
-The bound is either a count of the side itself (``broadcast_if_small``) or a
-count of the feed it is reduced from (``broadcast_within``): a lookup reduced
-to one row per key never has more rows than its source, so one job that
-counts the source feeds bounds every lookup built from them.
+The bound is a count of the feed the side is reduced from: a lookup reduced to
+one row per key never has more rows than its source, so one job that counts the
+source feeds bounds every lookup built from them.
 """
 
 from __future__ import annotations
@@ -17,15 +16,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup broadcast to every executor, in rows.  At a few hundred
-# bytes per row this stays well under the broadcast size limits.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+# Largest lookup broadcast to every executor: 64 MB of rows of at most 128 bytes.
+BROADCAST_ROW_LIMIT = (64 << 20) // 128
 
 
 def broadcast_within(df: DataFrame, row_bound: int, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

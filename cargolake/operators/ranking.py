@@ -27,8 +27,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cargolake.operators.broadcast import broadcast_if_small
-
 
 def sort_key(column: str, ascending: bool = True, nulls_last: bool = False) -> Column:
     c = F.col(column)
@@ -48,23 +46,14 @@ def null_safe_join(
     right: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    check_broadcast: bool = False,
 ) -> DataFrame:
-    """Join on ``keys`` where null equals null; the right side's key columns are dropped.
-
-    With ``check_broadcast`` the right side is counted first and broadcast
-    when small.  Leave it off when the right side is derived from the left
-    (an aggregate of it): counting would compute the left input twice, while
-    adaptive execution measures the aggregate's real size at run time and
-    turns the join into a broadcast join below its threshold (a sort-merge
-    join with skew splitting above it).
-    """
+    """Join on ``keys`` where null equals null; the right side's key columns are dropped."""
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
     cond = None
     for k in keys:
         term = left[k].eqNullSafe(renamed[f"_r_{k}"])
         cond = term if cond is None else cond & term
-    joined = left.join(broadcast_if_small(renamed) if check_broadcast else renamed, cond, how)
+    joined = left.join(renamed, cond, how)
     return joined.drop(*[f"_r_{k}" for k in keys])
 
 

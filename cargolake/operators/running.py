@@ -3,8 +3,8 @@
 A running count (and sum) within ``partition`` ordered by ``(coarse, fine)``
 is split into levels:
 
-1. optionally, rows of one ``(partition, coarse)`` are cut into ranges of the
-   fine key (``fine_width`` wide);
+1. rows of one ``(partition, coarse)`` are cut into ranges of the fine key at
+   ``fine_edges``;
 2. totals per ``(partition, coarse[, range])`` are aggregated map-side and
    turned into "everything before this group" offsets with a window over
    those totals, which are few per partition;
@@ -43,23 +43,20 @@ def running_count_and_sum(
     count_col: str,
     sum_col: str,
     sum_type: str = "decimal(38,0)",
-    fine_width: int | None = None,
+    fine_edges: Sequence[int] = (),
 ) -> DataFrame:
     """Add a running row count and a running sum of ``summed`` (nulls skipped).
 
     Rows are ordered by ``coarse`` then ``fine``, each ascending with nulls
     first; the frame runs from the partition start to the current row.  The
     order must be total within a partition for the result to be repeatable.
-    With ``fine_width`` the first fine key (an integer) is also cut into
-    ranges of that width.
+    The first fine key (an integer) is also cut into ranges at ``fine_edges``.
     """
     value = F.col(summed).cast(sum_type)
-    work = df
-    levels = [coarse]
-    if fine_width:
-        # Monotone in the fine key, so ranges keep the fine order.
-        work = df.withColumn("_range", F.floor(F.col(fine[0]) / F.lit(fine_width)))
-        levels.append("_range")
+    # Edges at or below the key: monotone in it, so ranges keep the fine order (null comes first).
+    edges = F.array(*[F.lit(edge).cast("bigint") for edge in fine_edges]).cast("array<bigint>")
+    work = df.withColumn("_range", F.size(F.filter(edges, lambda edge: edge <= F.col(fine[0]))))
+    levels = [coarse, "_range"]
 
     # Totals per (partition, levels), aggregated map-side, and for each the
     # totals of everything before it in its partition: one small window over

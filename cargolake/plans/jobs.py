@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cargolake.plans import checks, dashboard, mart, reports
 from cargolake.schemas import ANALYTIC_TABLES, PRIMARY_KEYS, STAR_TABLES, SURROGATE_IDS
+from cargolake.session import new_work_dir
 from cargolake.sinks import files, keyed
 from cargolake.sources.feeds import Feeds
 
@@ -72,31 +73,37 @@ def build_mart(
     }
 
 
+def quarantine_path(serving_root: str) -> str:
+    """Where a load into ``serving_root`` lists the rows it set aside."""
+    return f"{serving_root}/_quarantine"
+
+
+def write_typed(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write the rows that fit the serving types, in those types, one folder per table."""
+    typed = {name: checks.typed_rows(df, name) for name, df in tables.items()}
+    return {name: spark.read.parquet(path) for name, path in files.write_curated_parquet(typed, root).items()}
+
+
 def load_serving(
     spark: SparkSession, tables: dict[str, DataFrame], serving_root: str, on_violation: str = "quarantine"
 ) -> int:
-    """Load the mart into keyed Parquet targets; return the number of set-aside rows."""
-    flagged = checks.set_aside_rows(tables)
-    quarantine = reduce(
-        lambda a, b: a.unionByName(b),
-        [
-            df.where(F.col("_reason").isNotNull()).select(
-                F.lit(name).alias("table_name"), checks.row_key(name).alias("row_key"), F.col("_reason").alias("reason")
-            )
-            for name, df in flagged.items()
-        ],
-    )
-    quarantine_path = f"{serving_root}/_quarantine"
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
-    set_aside = spark.read.parquet(quarantine_path).count()
+    """Load the mart into keyed Parquet targets; return the number of set-aside rows.
+
+    Every row is judged once: the tables are written with their reason to be set
+    aside, and both the quarantine and the loads start from there.
+    """
+    judged = files.write_curated_parquet(checks.set_aside_rows(tables), new_work_dir(spark, "judged"))
+    flagged = {name: spark.read.parquet(path) for name, path in judged.items()}
+    checks.quarantined_rows(flagged).write.mode("overwrite").parquet(quarantine_path(serving_root))
+    set_aside = spark.read.parquet(quarantine_path(serving_root)).count()
     if set_aside and on_violation == "fail":
-        raise LoadRefused(f"{set_aside} mart rows break key or type rules; see {quarantine_path}")
-    for name in STAR_TABLES:
-        rows = checks.typed_rows(flagged[name].where(F.col("_reason").isNull()).drop("_reason"), name)
-        keyed.insert_if_absent(spark, rows, f"{serving_root}/{name}", PRIMARY_KEYS[name])
-    for name in ANALYTIC_TABLES:
+        raise LoadRefused(f"{set_aside} mart rows break key or type rules; see {quarantine_path(serving_root)}")
+    for name in [*STAR_TABLES, *ANALYTIC_TABLES]:
         rows = checks.typed_rows(flagged[name].where(F.col("_reason").isNull()).drop("_reason"), name)
-        keyed.append_snapshot(spark, rows, f"{serving_root}/{name}", SURROGATE_IDS[name])
+        if name in STAR_TABLES:
+            keyed.insert_if_absent(spark, rows, f"{serving_root}/{name}", PRIMARY_KEYS[name])
+        else:
+            keyed.append_snapshot(spark, rows, f"{serving_root}/{name}", SURROGATE_IDS[name])
     return set_aside
 
 
@@ -155,7 +162,7 @@ def report_datasets(run: BatchRun, lookups: mart.Lookups) -> dict[str, DataFrame
         "orders_per_warehouse": reports.orders_per_warehouse(enriched),
         "carrier_rank_per_port": reports.carrier_rank_per_port(performance),
         "overflow_days": reports.overflow_days(enriched),
-        "running_order_totals": reports.running_order_totals(enriched, reports.id_range_width(enriched)),
+        "running_order_totals": reports.running_order_totals(enriched, reports.id_range_edges(enriched)),
         "carriers_without_rates": reports.carriers_without_rates(enriched, lookups),
         "cost_per_utilization_tier": reports.cost_per_utilization_tier(health),
         "orders_per_port": reports.orders_per_port(enriched),

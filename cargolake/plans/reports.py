@@ -64,27 +64,21 @@ def overflow_days(enriched: DataFrame, threshold: int = OVERFLOW_THRESHOLD) -> D
     )
 
 
-# Order-id ranges a busy (warehouse, day) is cut into for the running totals:
-# at most this many, and only about one per million order rows, so small
-# tables keep a single window per (warehouse, day).
-ID_RANGES = 1024
-ROWS_PER_RANGE = 1_000_000
+# Order-id ranges that each (warehouse, day) is cut into for the running totals.
+ID_RANGES = 64
 
 
-def id_range_width(orders: DataFrame, ranges: int = ID_RANGES, rows_per_range: int = ROWS_PER_RANGE) -> int | None:
-    """Width of the order-id ranges for ``running_order_totals``, or None for no ranges (one small aggregate)."""
-    n, lo, hi = orders.agg(F.count(F.lit(1)), F.min("order_id"), F.max("order_id")).first()
-    wanted = min(ranges, n // rows_per_range)
-    if lo is None or wanted < 2:
-        return None
-    return max(1, -(-(hi - lo + 1) // wanted))
+def id_range_edges(orders: DataFrame, ranges: int = ID_RANGES) -> list[int]:
+    """Order ids that cut the orders into about equally many rows, so outlying ids don't matter."""
+    quantiles = [i / ranges for i in range(1, ranges)]
+    return sorted({int(edge) for edge in orders.approxQuantile("order_id", quantiles, 0.2 / ranges)})
 
 
-def running_order_totals(enriched: DataFrame, id_width: int | None = None) -> DataFrame:
+def running_order_totals(enriched: DataFrame, id_edges: list[int]) -> DataFrame:
     """Per plant, in (date, id) order: a running row count and a running sum of order ids.
 
-    With ``id_width`` each (plant, day) is also cut into order-id ranges of
-    that width, so a busy day is numbered by many tasks.
+    Each (plant, day) is cut into order-id ranges at ``id_edges``, so a busy
+    day is numbered by many tasks.
     """
     base = enriched.select("order_id", "plant_code", "order_date")
     out = running_count_and_sum(
@@ -95,7 +89,7 @@ def running_order_totals(enriched: DataFrame, id_width: int | None = None) -> Da
         summed="order_id",
         count_col="running_order_count",
         sum_col="running_order_id_sum",
-        fine_width=id_width,
+        fine_edges=id_edges,
     )
     return out.select("order_id", "plant_code", "order_date", "running_order_count", "running_order_id_sum")
 

@@ -217,7 +217,7 @@ def overflow_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_order_totals(spark: SparkSession, folder: str) -> DataFrame:
     m = open_mart(spark, folder)
-    return reports.running_order_totals(m.enriched, reports.id_range_width(m.feeds.orders))
+    return reports.running_order_totals(m.enriched, reports.id_range_edges(m.feeds.orders))
 
 
 def carriers_without_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,11 +303,15 @@ def primary_key_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_types(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.conform_types(open_mart(spark, folder, materialize=True).tables())
+    tables = open_mart(spark, folder, materialize=True).tables()
+    jobs.write_typed(spark, tables, new_work_dir(spark, "typed"))
+    return checks.conform_types(tables)
 
 
 def quarantined_load_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.quarantined_load_rows(open_mart(spark, folder, materialize=True).tables())
+    serving = new_work_dir(spark, "serving")
+    jobs.load_serving(spark, open_mart(spark, folder, materialize=True).tables(), serving)
+    return spark.read.parquet(jobs.quarantine_path(serving))
 
 
 # ---------------------------------------------------------------- sinks and loads

@@ -94,6 +94,6 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder below the shared checkpoint folder."""
     root = checkpoint_root(spark)
     path = f"{root}/cargolake/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
+    if spark.sparkContext.master.startswith("local[") and path.startswith(("/", "file:")):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path

@@ -27,12 +27,22 @@ from cargolake.operators.ranking import first_per_key, sort_key
 from cargolake.operators.surrogate import assign_sequential_ids
 
 
+# A missing folder, and one without data files.
+NOTHING_WRITTEN = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+
+
 def read_target(spark: SparkSession, path: str) -> DataFrame | None:
-    """The target's rows, or None when nothing was written there yet."""
+    """The target's rows, or None when nothing was written there yet.
+
+    Any other trouble with reading the target is raised, so that a damaged
+    table never counts as an empty one.
+    """
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in NOTHING_WRITTEN:
+            return None
+        raise
 
 
 def rows_to_insert(

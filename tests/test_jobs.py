@@ -7,7 +7,7 @@ import os
 import pytest
 
 from cargolake import runs
-from cargolake.plans import jobs
+from cargolake.plans import jobs, reports
 from cargolake.sources.feeds import load_feeds
 from tests.sql_compare import assert_same_rows
 
@@ -41,3 +41,27 @@ def test_fail_mode_refuses_a_mart_with_orphans(spark, root, scratch):
     with pytest.raises(jobs.LoadRefused):
         jobs.run_batch(spark, feeds, os.path.join(scratch, "c"), os.path.join(scratch, "s"), on_violation="fail")
     assert not os.path.exists(os.path.join(scratch, "s", "fact_orders"))
+
+
+def test_rows_are_either_loaded_or_set_aside(spark, root, scratch):
+    tables = runs.open_mart(spark, os.path.join(root, "odd"), materialize=True).tables()
+    set_aside = jobs.load_serving(spark, tables, scratch)
+    quarantine = spark.read.parquet(jobs.quarantine_path(scratch))
+    assert quarantine.count() == set_aside
+    for name in ("warehouse_health", "carrier_performance", "order_routing_priority"):
+        loaded = spark.read.parquet(f"{scratch}/{name}").count()
+        assert loaded + quarantine.where(f"table_name = '{name}'").count() == tables[name].count()
+
+
+def test_typed_tables_have_the_serving_types(spark, root, scratch):
+    tables = runs.open_mart(spark, os.path.join(root, "odd"), materialize=True).tables()
+    typed = jobs.write_typed(spark, tables, scratch)
+    assert dict(typed["fact_orders"].dtypes)["unit_weight"] == "decimal(10,2)"
+    rejected = runs.conform_types(spark, os.path.join(root, "odd")).where("table_name = 'fact_orders'").count()
+    assert typed["fact_orders"].count() + rejected == tables["fact_orders"].count()
+
+
+def test_an_outlying_order_id_leaves_the_ranges_even(spark):
+    orders = spark.range(1, 6401).union(spark.range(10**15, 10**15 + 1)).toDF("order_id")
+    edges = reports.id_range_edges(orders)
+    assert len(edges) > 50 and max(b - a for a, b in zip(edges, edges[1:], strict=False) if b < 10**15) < 400

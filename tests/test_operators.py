@@ -55,11 +55,11 @@ def test_rank_within_groups_equals_plain_rank(spark, rows, ascending, nulls_last
 
 
 @SETTINGS
-@given(rows=ROWS, width=st.sampled_from([None, 1, 7, 1000]))
-def test_running_totals_equal_plain_window(spark, rows, width):
+@given(rows=ROWS, edges=st.sampled_from([(), (0,), (-3, 1, 2), (5, 1000)]))
+def test_running_totals_equal_plain_window(spark, rows, edges):
     # A total order inside each group: (c, v) made unique by dropping repeats.
     df = _frame(spark, rows).dropDuplicates(["g", "c", "v"])
-    ours = running_count_and_sum(df, ["g"], "c", ["v"], "v", "n", "s", fine_width=width)
+    ours = running_count_and_sum(df, ["g"], "c", ["v"], "v", "n", "s", fine_edges=edges)
     w = (
         Window.partitionBy("g")
         .orderBy(sort_key("c"), sort_key("v"))
