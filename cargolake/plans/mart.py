@@ -279,18 +279,18 @@ def order_routing_priority(enriched: DataFrame, health: DataFrame, lookups: Look
     dropped, so ranks keep their gaps.  Scores depend only on (plant, transit
     days), so the ranked distinct scores form a small table.
     """
-    # One row per plant, derived from the same orders: adaptive execution
-    # broadcasts it once its real size is known.
+    # Only plants with a capacity row have a utilisation, so the capacity feed bounds this side.
     utilization = health.select(F.col("plant_id").alias("plant_code"), "utilization_pct").where(
-        F.col("plant_code").isNotNull()
+        F.col("plant_code").isNotNull() & F.col("utilization_pct").isNotNull()
     )
     scored = (
         enriched.select("order_id", "plant_code", "carrier", "tpt_day_cnt")
-        .join(utilization, "plant_code", "left")
+        .join(broadcast_within(utilization, lookups.capacity_rows, lookups.max_rows), "plant_code", "left")
         .withColumn("risk_score", risk_score("utilization_pct", "tpt_day_cnt"))
     )
-    facts = known_fact_rows(scored, lookups).where(F.col("order_id").isNotNull())
+    facts = known_fact_rows(scored, lookups)
     ranked = with_dense_rank(facts, "risk_score", "risk_rank", ascending=False, nulls_last=True, ranked_over=scored)
+    ranked = ranked.where(F.col("order_id").isNotNull())
     return ranked.select(
         "order_id",
         "utilization_pct",

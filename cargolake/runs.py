@@ -11,21 +11,25 @@ explicitly.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cargolake.plans import checks, dashboard, jobs, mart, reports
+from cargolake.plans import checks, dashboard, history, jobs, mart, reports
 from cargolake.schemas import FEED_TABLES, PRIMARY_KEYS, STAR_TABLES, SURROGATE_IDS
 from cargolake.session import checkpoint_root, new_work_dir
 from cargolake.sinks import catalog, files, keyed
-from cargolake.sources import notices
+from cargolake.sources import notices, workbooks
 from cargolake.sources.feeds import Feeds, load_feeds, read_feed, read_table
 
 # Report date stamped on the analytic tables of reproducible runs.
 REPORT_DATE = dt.date(2026, 7, 1)
 
+# Order files that landed before this moment belong to the first serving load.
+FIRST_LOAD_END = "2026-01-01T00:00:00Z"
+
 
 class Mart:
     """Lazily built mart tables over one set of feeds, each built once.
@@ -407,7 +411,29 @@ def order_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return reports.order_lookup(m.priority, ids)
 
 
-# ---------------------------------------------------------------- landing notices
+def order_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every order, for audits of corrected and late rows."""
+    return history.order_history(read_feed(spark, folder, "orders"))
+
+
+def serving_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """What an insert-only serving table, filled in two loads, holds differently from the current facts."""
+    current = open_mart(spark, folder, materialize=True)
+    landed_first = current.feeds.orders.where(F.col("landed_at") < F.lit(FIRST_LOAD_END).cast("timestamp"))
+    first = mart.enriched_orders(replace(current.feeds, orders=landed_first), current.lookups)
+    target = f"{new_work_dir(spark, 'fact-target')}/fact_orders"
+    for facts in (mart.fact_orders_from(first, current.lookups), current.fact):
+        keyed.insert_if_absent(spark, facts, target, ["order_id"])
+    return history.serving_drift(spark.read.parquet(target), current.fact)
+
+
+# ---------------------------------------------------------------- uploads and landing notices
+
+
+def workbook_to_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """The uploaded workbooks as one raw feed per sheet, with each feed's row count."""
+    uploads = read_table(spark, folder, "workbooks")
+    return workbooks.workbook_to_raw_zone(uploads, f"{new_work_dir(spark, 'workbooks')}/raw")
 
 
 def _put_events(spark: SparkSession, folder: str) -> DataFrame:

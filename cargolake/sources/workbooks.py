@@ -1,19 +1,20 @@
 """Spreadsheet workbooks (.xlsx) split into one raw feed per sheet.
 
-Workbooks are read with Spark's ``binaryFile`` source; each task unpacks its
-files and emits one row per spreadsheet row: (file, sheet, row number,
-cell texts).  Cells are read from the workbook XML with the standard library
-(shared strings, inline strings, numbers and booleans; skipped cells become
-nulls).  Work is parallel across files.  The first row of each sheet is its
-header; the remaining rows are bound to the feed's declared columns by
-trimmed header name and written to the raw zone as headed CSV.
+Each task unpacks its workbooks and emits one row per spreadsheet row with
+the sheet's header beside it, so that sheets may order their columns
+differently.  Cells are read from the workbook XML with the standard library:
+texts as stored, numbers as written, cells with a date format as ISO dates,
+skipped cells as nulls.  Every sheet then becomes a folder of headed CSV files
+with the raw headers; workbooks that cannot be opened are set aside whole.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 from functools import reduce
@@ -22,11 +23,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargolake.schemas import FEED_SCHEMAS
-from cargolake.session import checkpoint_root
-from cargolake.sources.csv_feeds import CSV_TEXT_OPTIONS, canonical_name
+from cargolake.session import new_work_dir
+from cargolake.sources.csv_feeds import CSV_TEXT_OPTIONS
 
-CELLS_SCHEMA = "file string, sheet string, row_number int, cells array<string>"
+ROWS_SCHEMA = "workbook string, problem string, sheet string, row_number int, header array<string>, cells array<string>"
+
+# Sheet texts may hold quotes and line breaks.
+SHEET_CSV_OPTIONS = CSV_TEXT_OPTIONS | {"header": "true", "escape": '"', "multiLine": "true"}
+
+# Files with line breaks inside texts are read whole by one task each.
+ROWS_PER_FILE = 1_000_000
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -34,7 +40,10 @@ _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"([A-Z]+)(\d+)")
 
 # Day 0 of spreadsheet date serials (the 1900 date system, leap-year quirk included).
-SERIAL_EPOCH = "1899-12-30"
+SERIAL_EPOCH = dt.datetime(1899, 12, 30)
+
+# Built-in number formats that show a date or a date with its time.
+DATE_FORMATS = {14, 15, 16, 17, 22}
 
 
 def _column_index(letters: str) -> int:
@@ -48,10 +57,27 @@ def _text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
 
 
-def workbook_rows(name: str, content: bytes) -> Iterator[tuple[str, str, int, list[str | None]]]:
-    """(file, sheet, row number, cells) for every row of every sheet of one workbook."""
+def _date_styles(book: zipfile.ZipFile) -> set[str]:
+    """Numbers of the cell styles that show dates."""
+    if "xl/styles.xml" not in book.namelist():
+        return set()
+    styles = ET.fromstring(book.read("xl/styles.xml"))
+    own = {int(f.get("numFmtId")) for f in styles.iter(f"{_MAIN}numFmt") if re.search("[yd]", f.get("formatCode").lower())}
+    formats = styles.find(f"{_MAIN}cellXfs")
+    found = enumerate(formats if formats is not None else [])
+    return {str(i) for i, style in found if int(style.get("numFmtId", 0)) in DATE_FORMATS | own}
+
+
+def _date_text(serial: str) -> str:
+    moment = SERIAL_EPOCH + dt.timedelta(seconds=round(float(serial) * 86_400))
+    return moment.isoformat() if moment.time() != dt.time() else moment.date().isoformat()
+
+
+def workbook_rows(content: bytes) -> Iterator[tuple[str, int, list[str | None]]]:
+    """(sheet, row number, cells) for every row of every sheet of one workbook."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         names = set(book.namelist())
+        dates = _date_styles(book)
         shared: list[str] = []
         if "xl/sharedStrings.xml" in names:
             shared = [_text(si) for si in ET.fromstring(book.read("xl/sharedStrings.xml")).iter(f"{_MAIN}si")]
@@ -76,84 +102,73 @@ def workbook_rows(name: str, content: bytes) -> Iterator[tuple[str, str, int, li
                         value = shared[int(v.text)]
                     elif kind == "b":
                         value = "true" if v.text == "1" else "false"
+                    elif kind is None and c.get("s") in dates:
+                        value = _date_text(v.text)
                     else:
                         value = v.text
                     cells[col] = value
                 width = max(cells) + 1 if cells else 0
-                yield name, sheet.get("name"), int(row.get("r")), [cells.get(i) for i in range(width)]
+                yield sheet.get("name"), int(row.get("r")), [cells.get(i) for i in range(width)]
+
+
+def _data_rows(content: bytes) -> list[tuple]:
+    """(problem, sheet, row number, header, cells); header rows come too, so that empty sheets are known."""
+    rows, headers = [], {}
+    try:
+        for sheet, number, cells in workbook_rows(content):
+            header = headers.setdefault(sheet, [name or "" for name in cells])
+            rows.append((None, sheet, number, header, cells))
+    except (zipfile.BadZipFile, zlib.error, EOFError, KeyError, ET.ParseError) as error:
+        return [(f"{type(error).__name__}: {error}", None, None, None, None)]
+    return rows
 
 
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = [field.split()[0] for field in ROWS_SCHEMA.split(", ")]
     for batch in batches:
-        out = [r for path, content in zip(batch["path"], batch["content"]) for r in workbook_rows(path, content)]
-        yield pd.DataFrame(out, columns=["file", "sheet", "row_number", "cells"])
+        for name, content in zip(batch["workbook"], batch["content"], strict=True):
+            yield pd.DataFrame([(name, *row) for row in _data_rows(content)], columns=columns).astype({"row_number": "Int32"})
 
 
-def read_workbook_cells(spark: SparkSession, path: str) -> DataFrame:
-    """One row per spreadsheet row of every workbook under ``path`` (a folder or glob)."""
+def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
+    """The workbooks under ``path`` (a folder or glob) as (workbook, content)."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
-    return files.select("path", "content").mapInPandas(_parse_batches, CELLS_SCHEMA)
+    return files.select(F.col("path").alias("workbook"), "content")
 
 
-def sheet_headers(cells: DataFrame) -> dict[str, list[str]]:
-    """Header row of each sheet; every workbook must use the same header for a sheet."""
-    headers: dict[str, list[str]] = {}
-    for row in cells.where(F.col("row_number") == 1).select("sheet", "cells").distinct().collect():
-        header = [h or "" for h in row.cells]
-        if row.sheet in headers and headers[row.sheet] != header:
-            raise ValueError(f"sheet {row.sheet!r} has different headers in different workbooks")
-        headers[row.sheet] = header
-    return headers
-
-
-def typed_sheet(cells: DataFrame, sheet: str, header: list[str], feed: str) -> DataFrame:
-    """The data rows of one sheet as the feed's declared columns."""
-    rows = cells.where((F.col("sheet") == sheet) & (F.col("row_number") > 1))
-    named = {canonical_name(feed, h): i for i, h in enumerate(header)}
-    schema = FEED_SCHEMAS[feed]
-    missing = [f.name for f in schema.fields if f.name not in named]
-    if missing:
-        raise ValueError(f"sheet {sheet!r} lacks headers for {missing}")
-    columns = []
-    for f in schema.fields:
-        text = F.get(F.col("cells"), named[f.name])  # trailing empty cells are not stored
-        kind = f.dataType.typeName()
-        if kind == "date":
-            serial = F.date_add(F.lit(SERIAL_EPOCH).cast("date"), text.try_cast("double").cast("int"))
-            value = F.when(text.rlike(r"^\d+(\.0+)?$"), serial).otherwise(F.to_date(text))
-        elif kind == "timestamp":
-            value = F.to_timestamp(text)
-        else:
-            value = text.cast(f.dataType)
-        columns.append(value.alias(f.name))
-    return rows.select(*columns)
-
-
-def workbook_to_raw_zone(
-    spark: SparkSession, workbooks: str, raw_root: str, sheet_feeds: dict[str, str], sheet_tables: dict[str, str]
-) -> DataFrame:
-    """Split the workbooks' sheets into headed CSV feeds; return (sheet, table_name, row_count) read back.
-
-    ``sheet_feeds`` maps a sheet name to its feed (for the declared schema)
-    and ``sheet_tables`` to the raw-zone folder name.  Sheets not listed are
-    skipped.
+def table_name(sheet: str) -> str:
+    """``OrderList`` becomes ``order_list``."""
+    return re.sub(r"\W+", "_", re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", sheet)).lower()
+
+
+def workbook_to_raw_zone(workbooks: DataFrame, raw_root: str) -> DataFrame:
+    """Split the sheets of ``workbooks`` (workbook, content) into headed CSV folders below ``raw_root``.
+
+    Returns (sheet, table_name, row_count) as read back.  A sheet's feed has
+    every header that any workbook gives it; workbooks without that header
+    leave the field null.  Workbooks that cannot be read are listed in
+    ``_unreadable`` below ``raw_root`` with the problem.  Existing folders are
+    not replaced: writing to one fails.
     """
-    # Parsed once; every sheet's projection reads the checkpointed cells.
-    checkpoint_root(spark)
-    cells = read_workbook_cells(spark, workbooks).checkpoint(eager=True)
-    headers = sheet_headers(cells)
+    spark = workbooks.sparkSession
+    parsed = f"{new_work_dir(spark, 'sheets')}/rows"
+    workbooks.select("workbook", "content").mapInPandas(_parse_batches, ROWS_SCHEMA).write.parquet(parsed)
+    rows = spark.read.schema(ROWS_SCHEMA).parquet(parsed)
+    rows.where(F.col("problem").isNotNull()).select("workbook", "problem").write.parquet(f"{raw_root}/_unreadable")
+
+    first_rows = rows.where(F.col("row_number") == 1).select("sheet", F.explode("header").alias("name"))
+    headers: dict[str, list[str]] = {}
+    for sheet, name in first_rows.where("name != ''").distinct().orderBy("sheet", "name").collect():
+        headers.setdefault(sheet, []).append(name)
     counts = []
-    for sheet, feed in sheet_feeds.items():
-        if sheet not in headers:
-            continue
-        path = f"{raw_root.rstrip('/')}/{sheet_tables[sheet]}"
-        typed_sheet(cells, sheet, headers[sheet], feed).write.mode("overwrite").options(**CSV_TEXT_OPTIONS).option(
-            "header", True
-        ).csv(path)
-        back = spark.read.options(**CSV_TEXT_OPTIONS).option("header", True).csv(path)
-        counts.append(
-            back.agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(sheet).alias("sheet"), F.lit(sheet_tables[sheet]).alias("table_name"), "row_count"
-            )
-        )
-    return reduce(lambda a, b: a.unionByName(b), counts)
+    for sheet, names in headers.items():
+        path = f"{raw_root}/{table_name(sheet)}"
+        fields = [F.get("cells", F.array_position("header", F.lit(name)).cast("int") - 1).alias(name) for name in names]
+        data = rows.where((F.col("sheet") == sheet) & (F.col("row_number") > 1)).select(*fields)
+        data.write.options(**SHEET_CSV_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
+        schema = ", ".join(f"`{name.replace('`', '``')}` string" for name in names)
+        back = spark.read.schema(schema).options(**SHEET_CSV_OPTIONS).csv(path)
+        counted = back.agg(F.count(F.lit(1)).alias("row_count"))
+        counts.append(counted.select(F.lit(sheet).alias("sheet"), F.lit(table_name(sheet)).alias("table_name"), "row_count"))
+    empty = spark.createDataFrame([], "sheet string, table_name string, row_count long")
+    return reduce(DataFrame.unionByName, counts, empty)
