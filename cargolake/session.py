@@ -16,13 +16,14 @@ from pyspark.sql import SparkSession
 
 # Settings every cargolake session should carry: adaptive execution for
 # runtime re-planning and skew splitting, UTC for timestamps, Arrow for the
-# few pandas-backed steps.
+# few pandas-backed steps, and checkpointed rows dropped once nothing uses them.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
