@@ -25,19 +25,21 @@ def _run_hashes(text: np.ndarray) -> np.ndarray:
     return value
 
 
-def pieces(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def pieces(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Cut each text's windows of ``length`` bytes into runs with a common anchor.
 
-    Returns four arrays with one entry for each piece: the text's index, the
-    first window's start, the number of windows, and the anchor.  A piece has at
-    most ``length`` windows; texts shorter than ``length`` have none.
+    Returns five arrays with one entry for each piece: the text's index, the
+    first window's start, the number of windows, the anchor, and whether the
+    anchor stands in the piece again, as it does wherever windows of one piece
+    are equal.  A piece has at most ``length`` windows; texts shorter than
+    ``length`` have none.
     """
     sizes = np.array([len(t) for t in texts], np.int64)
     joined = np.frombuffer(b"".join(texts), np.uint8)
     if len(joined) < length:
         none = np.zeros(0, np.int64)
-        return none, none, none, none
-    smallest = _run_hashes(joined)
+        return none, none, none, none, none.astype(bool)
+    smallest = runs = _run_hashes(joined)
     span, held = length - ANCHOR_BYTES + 1, 1
     while 2 * held <= span:
         smallest = np.minimum(smallest[:-held], smallest[held:])
@@ -61,4 +63,7 @@ def pieces(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.
     first = np.repeat(start, parts) + within * length
     count = np.minimum(np.repeat(count, parts) - within * length, length)
     text = owner[first]
-    return text, first - begins[text], count, smallest[first].view(np.int64)
+    # A window that begins with the anchor passes it on to the next one only if it stands there again.
+    passed = np.concatenate([[0], np.cumsum(runs[: len(smallest)] == smallest)])
+    again = passed[first + count - 1] > passed[first]
+    return text, first - begins[text], count, smallest[first].view(np.int64), again

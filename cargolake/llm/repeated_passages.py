@@ -5,11 +5,11 @@ another place, in the same text or in another one.
 
 1. Texts are cut into pieces at content-defined anchors (``anchors.py``), so
    equal windows always meet under the same anchor.  Only anchors that occur
-   more than once go on.
+   more than once go on, be it in two pieces or twice in one.
 2. Pieces are grouped by their content.  A piece that occurs twice or more is a
    repeat as a whole, however many copies it has.
-3. Different pieces under one anchor are indexed together, a bounded number at
-   a time, in a run-compressed Burrows-Wheeler index (``run_index.py``), which
+3. Different pieces under one anchor, and single pieces that may repeat inside
+   themselves, are indexed together, a bounded number at a time, in a run-compressed Burrows-Wheeler index (``run_index.py``), which
    marks their long matches.  Anchors with more than ``INDEXED`` different
    pieces are settled by counting their single windows instead.
 """
@@ -49,8 +49,8 @@ def _keyed(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 def _anchors(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            found = pieces([t.encode() for t in texts_of(rows)], length)[3]
-            yield pa.RecordBatch.from_arrays([pa.array(found)], ["anchor"])
+            *_, anchor, again = pieces([t.encode() for t in texts_of(rows)], length)
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(anchor, anchor[again]))], ["anchor"])
 
     return run
 
@@ -59,7 +59,7 @@ def _pieces(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             texts = [t.encode() for t in texts_of(rows)]
-            owner, start, windows, anchor = pieces(texts, length)
+            owner, start, windows, anchor, _ = pieces(texts, length)
             ends = start + windows + length - 1
             digests = [
                 hashlib.blake2b(texts[t][a:b], digest_size=16).digest()
@@ -197,8 +197,14 @@ def repeated_spans(texts: DataFrame, length: int = WINDOW_BYTES, indexed: int =
     whole = found.join(contents.filter("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
     whole = whole.select(*_KEY, F.col("start").alias("begin"), (F.col("start") + F.col("windows") + length - 1).alias("end"))
 
-    # Anchors with different pieces: fetch one text for each content and compare them.
-    varied = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("contents")).filter("contents > 1")
+    # Anchors with different pieces, or with a single one that holds the anchor twice:
+    # fetch one text for each content and compare them.
+    varied = (
+        contents.groupBy("anchor")
+        .agg(F.count(F.lit(1)).alias("contents"), F.sum("copies").alias("places"))
+        .filter("contents > 1 or places = 1")
+        .drop("places")
+    )
     spots = (
         contents.join(varied, "anchor")
         .select(

@@ -48,6 +48,20 @@ def test_same_as_brute_force(spark, indexed):
         assert (bytes(rows[i].kept), rows[i].n_removed, rows[i].n_spans) == (kept[i], sum(gone[i]), runs)
 
 
+@pytest.mark.parametrize("indexed", [4096, 0])
+def test_passages_that_repeat_only_inside_themselves(spark, indexed):
+    rng = random.Random(5)
+    fresh = lambda n: "".join(chr(rng.randrange(0x21, 0x7F)) for _ in range(n))
+    texts = []
+    for period in (1, 2, 7, 40, 63, 64, 65, 100, 136, 137, 138, 170, 199):
+        for size in (200, 201, 200 + period - 1, 200 + period, 300, 399, 400):
+            unit = fresh(period)
+            texts.append(fresh(rng.randrange(250)) + (unit * 400)[:size] + fresh(rng.randrange(250)))
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA)
+    rows = {r.doc_id: bytes(r.kept) for r in remove_repeated_passages(docs, 200, indexed).collect()}
+    assert [rows[i] for i in range(len(texts))] == brute_force(texts, 200)[0]
+
+
 def test_empty_table_and_repeated_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_passages(empty).count() == 0
