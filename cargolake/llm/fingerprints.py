@@ -1,13 +1,13 @@
 """Document fingerprints by consistent weighted sampling.
 
 A text's terms are its runs of five words, weighted by how often they occur.
-Each term draws two gamma variates and an offset from its own hash, which give
-it a quantised level under its weight and an arrival value; the term with the
-smallest arrival value is the sample.  Two texts agree on a sample with the
-probability of their generalised Jaccard similarity (sum of minimum weights
-over sum of maximum weights).  The terms are dealt over ``SLOTS`` slots by hash
-and each slot keeps one sample, so a text costs one draw for each term instead
-of ``SLOTS`` draws.
+The weights are whole numbers, so a term of weight w stands for w numbered
+copies, and each copy has a hash of its own.  The copies are dealt over
+``SLOTS`` slots by hash, and each slot keeps its smallest one as a sample.  A
+heavy term thus spreads over many slots, and every slot samples the whole
+weight of the text.  Two texts agree on a slot that either fills with the
+probability of their generalised Jaccard similarity (sum of minimum weights over
+sum of maximum weights), at the cost of one hash for each word of a text.
 
 Everything here is DataFrame expressions; no Python runs on the executors.
 """
@@ -25,8 +25,8 @@ SHINGLE_WORDS = 5
 SLOTS = 128  # 7 bits of a sample
 LOWEST_ID = -(1 << 63)
 
-# A sample is one long: slot (7 bits), arrival value (32 bits), term and level (23 bits).
-_ARRIVAL_SHIFT, _SLOT_SHIFT = 23, 55
+# A sample is one long: slot (7 bits), then the rest of the copy's hash (56 bits).
+_SLOT_SHIFT = 56
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -34,41 +34,6 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _uniforms(term: Column, seed: int) -> tuple[Column, Column]:
-    """Two numbers between 0 and 1 drawn from a term's hash."""
-    bits = F.xxhash64(term, F.lit(seed))
-    scale = float(1 << 31)
-    low = (bits.bitwiseAND(F.lit((1 << 31) - 1)) + F.lit(0.5)) / F.lit(scale)
-    high = (F.shiftrightunsigned(bits, 33) + F.lit(0.5)) / F.lit(scale)
-    return low, high
-
-
-def _sample(term: Column, weight: Column) -> Column:
-    """The packed sample that a term of this weight offers to its slot."""
-    a, b = _uniforms(term, 1)
-    c, d = _uniforms(term, 2)
-    offset, _ = _uniforms(term, 3)
-    return _let(
-        F.struct((-F.log(a * b)).alias("rate"), (-F.log(c * d)).alias("scale"), offset.alias("offset")),
-        lambda v: _let(
-            F.floor(F.log(weight.cast("double")) / v["rate"] + v["offset"]),
-            lambda level: F.shiftleft(F.pmod(term, F.lit(SLOTS)), _SLOT_SHIFT)
-            + F.shiftleft(
-                # ln(scale) - rate * (level - offset) - rate, moved above zero
-                (
-                    F.least(
-                        F.greatest(F.log(v["scale"]) - v["rate"] * (level - v["offset"] + 1) + 128, F.lit(0.0)),
-                        F.lit(255.9),
-                    )
-                    * float(1 << 24)
-                ).cast("long"),
-                _ARRIVAL_SHIFT,
-            )
-            + F.xxhash64(term, level).bitwiseAND(F.lit((1 << _ARRIVAL_SHIFT) - 1)),
-        ),
-    )
-
-
 def _terms(text: Column) -> Column:
     """Sorted hashes of the word runs that start at each word (shorter at the end)."""
 
@@ -83,7 +48,7 @@ def _terms(text: Column) -> Column:
 def signature(text: Column) -> Column:
     """A text's samples, one long for each slot that has terms, in slot order."""
 
-    def weighted(terms: Column) -> Column:
+    def copies(terms: Column) -> Column:
         first = F.array_compact(
             F.transform(
                 terms,
@@ -92,11 +57,14 @@ def signature(text: Column) -> Column:
         )
         return _let(
             first,
-            lambda starts: F.transform(
-                starts,
-                lambda start, i: _sample(
-                    F.get(terms, start), F.coalesce(F.get(starts, i + 1), F.size(terms)) - start
-                ),
+            lambda starts: F.flatten(
+                F.transform(
+                    starts,
+                    lambda start, i: F.transform(
+                        F.sequence(F.lit(0), F.coalesce(F.get(starts, i + 1), F.size(terms)) - start - 1),
+                        lambda copy: F.shiftrightunsigned(F.xxhash64(F.get(terms, start), copy), 1),
+                    ),
+                )
             ),
         )
 
@@ -106,7 +74,7 @@ def signature(text: Column) -> Column:
             samples, lambda sample, i: (i == 0) | (slot(sample) != slot(F.get(samples, i - 1)))
         )
 
-    return _let(F.sort_array(_let(_terms(text), weighted)), smallest)
+    return _let(F.sort_array(_let(_terms(text), copies)), smallest)
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -116,7 +84,7 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def as_text(samples: Column) -> Column:
-    """Five hexadecimal digits for each sample: its slot and 13 bits of its term."""
+    """Five hexadecimal digits for each sample: its slot and 13 bits of its hash."""
     digits = lambda s: F.shiftleft(F.shiftright(s, _SLOT_SHIFT), 13) + s.bitwiseAND(F.lit((1 << 13) - 1))
     return F.lower(F.array_join(F.transform(samples, lambda s: F.lpad(F.hex(digits(s)), 5, "0")), ""))
 
