@@ -4,8 +4,10 @@ A page is cut into text blocks at its block-level tags.  Each block is described
 by its number of words and share of linked words, the same two figures of its
 neighbours, and where it stands: in a heading, in a part of the page that its
 tag, class or id calls an aside (menus, headers, footers, sidebars, notices,
-adverts, forms, comments), or in the marked article.  A decision tree tells main
-text from the rest.  It is grown from the labelled rows of ``block_labels.csv``,
+adverts, forms, comments), or in the marked article.  Class names also describe the
+layout of a page, so a ``main`` element is never an aside, and neither is an article
+whose wrapper only sounds like one, if it holds most of the page's text.  A decision
+tree tells main text from the rest.  It is grown from the labelled rows of ``block_labels.csv``,
 which were written by hand for this purpose.
 """
 
@@ -47,13 +49,31 @@ ASIDE_WORDS = re.compile(
     r"respond|share|sharing|sidebar|social|sponsor(?:ed)?|subscribe|taboola|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Names that tell what a part of the page has or lacks, and those of an article's own header.
+LAYOUT_NAMES = re.compile(
+    r"(?<!\S)(?:\S*[_-])?(?:has|with|without|no)[_-]\S+|(?<!\S)(?:article|entry|page|post|story)[_-]header(?!\S)", re.IGNORECASE
+)
+# Asides whose articles are other people's texts.
+COMMENT_WORDS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?:$|[\s_-])", re.IGNORECASE)
 ASIDE_ROLES = set("navigation banner contentinfo complementary search dialog alert form menu toolbar".split())
 
 
+# How surely a part of the page is an aside: an article in a part named like one, a part
+# named like one, and a part that its tag or role makes one.
+WRAPPED, NAMED, CERTAIN = 1, 2, 3
+
+
+def _named_aside(names: str) -> int:
+    """What a class or id says about its element: ``NAMED``, ``CERTAIN`` for comments, or 0."""
+    if not ASIDE_WORDS.search(names) or not ASIDE_WORDS.search(names := LAYOUT_NAMES.sub(" ", names)):
+        return 0
+    return CERTAIN if COMMENT_WORDS.search(names) else NAMED
+
+
 @dataclass
 class Block:
     heading: bool
-    aside: bool
+    aside: int
     main: bool
     parts: list[str] = field(default_factory=list)
     linked: list[str] = field(default_factory=list)
@@ -65,11 +85,11 @@ class BlockParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open: list[tuple[str, bool, bool, bool]] = []  # tag, hidden, aside, main
+        self._open: list[tuple[str, bool, int, bool]] = []  # tag, hidden, aside, main
         self._block: Block | None = None
 
-    def _state(self) -> tuple[bool, bool, bool]:
-        return self._open[-1][1:] if self._open else (False, False, False)
+    def _state(self) -> tuple[bool, int, bool]:
+        return self._open[-1][1:] if self._open else (False, 0, False)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -82,18 +102,23 @@ class BlockParser(HTMLParser):
             self._open = [o for o in self._open if o[0] == "html"]
         hidden, aside, main = self._state()
         given = {name: value or "" for name, value in attrs}
-        marked = tag not in ("html", "body") and (
-            bool(ASIDE_WORDS.search(given.get("class", ""))) or bool(ASIDE_WORDS.search(given.get("id", "")))
-            or given.get("role", "").lower() in ASIDE_ROLES
-        )
+        role = given.get("role", "").lower()
         # A header inside an article holds the article's own title.
         own_header = tag == "header" and main
+        if tag == "main" or role == "main":
+            aside = 0
+        elif tag == "article" and aside == NAMED and all(o[0] != "article" for o in self._open):
+            aside = WRAPPED
+        if role in ASIDE_ROLES or (tag in ASIDE_TAGS and not own_header):
+            aside = CERTAIN
+        elif tag not in ("html", "body", "main") and role != "main" and not own_header:
+            aside = max(aside, _named_aside(given.get("class", "")), _named_aside(given.get("id", "")))
         self._open.append(
             (
                 tag,
                 hidden or tag in HIDDEN or "hidden" in given,
-                aside or marked or (tag in ASIDE_TAGS and not own_header),
-                main or tag in MAIN_TAGS or given.get("role") == "main",
+                aside,
+                main or tag in MAIN_TAGS or role == "main",
             )
         )
 
@@ -134,6 +159,12 @@ def page_blocks(html: str) -> list[Block]:
     parser = BlockParser()
     parser.feed(html)
     parser.close()
+    words = [0] * (CERTAIN + 1)
+    for block in parser.blocks:
+        words[block.aside] += len("".join(block.parts).split()) - len("".join(block.linked).split())
+    for block in parser.blocks:
+        if block.aside == WRAPPED and words[WRAPPED] > words[0]:
+            block.aside = 0
     return parser.blocks
 
 
@@ -142,7 +173,7 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     words = np.array([0, *(len("".join(b.parts).split()) for b in blocks), 0], np.float64)
     linked = np.array([0, *(sum(len(x.split()) for x in b.linked) for b in blocks), 0], np.float64)
     share = np.minimum(linked / np.maximum(words, 1), 1)
-    place = np.array([(b.heading, b.aside, b.main) for b in blocks], np.float64).reshape(-1, 3)
+    place = np.array([(b.heading, b.aside > 0, b.main) for b in blocks], np.float64).reshape(-1, 3)
     near = [column[at : at + len(blocks)] for at in (1, 0, 2) for column in (words, share)]
     return np.column_stack([*near, place])
 

@@ -1,5 +1,7 @@
 """Main text of small pages written for the tests."""
 
+import pytest
+
 from cargolake.llm.main_text import extract_main_text, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>Not this</title><style>p{}</style><script>var t="</p>";</script></head>
@@ -25,6 +27,36 @@ def test_page_without_article_tag():
     assert main_text(page) == f"Title here\n{long}\n{long}"
 
 
+PARAGRAPH = "This is a paragraph of the text that goes on for quite a while and says something about the matter at hand."
+REMARK = "I liked this article very much, it says what I always thought about it, and I will tell all of my friends."
+
+
+@pytest.mark.parametrize(
+    "wrapper",
+    ["div class='content has-sidebar'", "div class='layout with-right-sidebar'", "div class='content sidebar-right'", "div id='share-page'", "div class='related'"],
+)
+def test_article_in_a_wrapper_named_like_an_aside(wrapper):
+    article = f"<header class='entry-header'><h1>The title</h1></header><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p><div class='share'>Share this text with your friends</div>"
+    wanted = f"The title\n{PARAGRAPH}\n{PARAGRAPH}"
+    for tag in ("article", "main"):
+        page = f"<body><nav><a>Home</a></nav><{wrapper}><{tag}>{article}</{tag}></div><footer>small print of the site</footer>"
+        assert main_text(page) == wanted
+
+
+def test_wrapper_without_article_tag():
+    page = f"<div class='content has-sidebar'><div class='entry-header'><h1>The title</h1></div><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></div>"
+    assert main_text(page) == f"The title\n{PARAGRAPH}\n{PARAGRAPH}"
+
+
+def test_articles_in_real_asides_stay_out():
+    text = f"<p>{PARAGRAPH}</p><p>{PARAGRAPH}</p>"
+    for aside in ("<div class='sidebar'>", "<div class='related-posts'>", "<aside>"):
+        page = f"<article>{text}</article>{aside}<article><p>{REMARK}</p></article>"
+        assert main_text(page) == f"{PARAGRAPH}\n{PARAGRAPH}"
+    comments = f"<article><p>{REMARK}</p></article>" * 9
+    assert main_text(f"<div>{text}</div><div id='comments'>{comments}</div>") == f"{PARAGRAPH}\n{PARAGRAPH}"
+
+
 def test_odd_rows(spark):
     schema = "page_id long, url string, html string, text string"
     rows = [(None, None, None, "x"), (1, "u", "", ""), (2, "u", "no tags &am", None), (3, "u", "<p" * 50, ""), (4, "u", "<article>cut &amp", "")]
