@@ -1,10 +1,9 @@
 """Similarity join of documents by the Jaccard similarity of their word runs.
 
 1. Documents with the same words are one text with several copies.
-2. Each text gets a MinHash signature, cut into ``TREES`` parts.  A part is a path
-   in a prefix trie; texts that share a prefix become candidates.  The matched
-   prefix starts at full depth and is shortened until pairs at the wanted
-   similarity are found with the target recall.
+2. Each text gets a MinHash signature of ``TREES`` bands; texts that share a band
+   become candidates.  The bands are as long as they can be while pairs at the
+   wanted similarity are still found with the target recall.
 3. Candidates that hang together form a group.  Inside a group the similarity of
    every pair is computed exactly, as a product of incidence matrices, in blocks
    of bounded size.  Only each text's number of links and a spanning set of links
