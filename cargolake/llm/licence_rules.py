@@ -1,4 +1,11 @@
-"""Known licence sentences and the ordered rules that recognise licences by them."""
+"""Known licence sentences and the ordered rules that recognise licences by them.
+
+Covered are Apache-2.0, MIT, ISC, BSD-2-Clause, BSD-3-Clause, Zlib, GPL-2.0, GPL-3.0,
+LGPL-2.1, LGPL-3.0, AGPL-3.0, MPL-2.0, EPL-1.0, EPL-2.0, CC-BY-4.0, CC-BY-SA-4.0,
+CC-BY-NC-4.0, CC0-1.0 and Unlicense.  The full texts of the Apache, GNU, Mozilla,
+Eclipse and CC0 licences are recognised by their titles.  Other licences and freely
+worded notices give no match.
+"""
 
 # Identifier and wording of each sentence, as the licence texts and usual notices have it.
 SENTENCES = {
@@ -59,6 +66,44 @@ SENTENCES = {
     "cc-by-sa": "Licensed under CC BY-SA 4.0.",
     "cc-by-work": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "public-domain": "This is free and unencumbered software released into the public domain.",
+    "lgpl-free": "This library is free software:",
+    "lgpl3-terms": (
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the "
+        "Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    ),
+    "lgpl2-terms": (
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the "
+        "Free Software Foundation;"
+    ),
+    "lgpl2-version": "either version 2.1 of the License, or (at your option) any later version.",
+    "agpl3-terms": (
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the "
+        "Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    ),
+    "zlib-as-is": "This software is provided 'as-is', without any express or implied warranty.",
+    "zlib-liable": "In no event will the authors be held liable for any damages arising from the use of this software.",
+    "zlib-grant": (
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+        "alter it and redistribute it freely, subject to the following restrictions:"
+    ),
+    "epl2-materials": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+        "which is available at https://www.eclipse.org/legal/epl-2.0/"
+    ),
+    "epl1-materials": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 "
+        "which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html"
+    ),
+    "apache-title": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "gpl3-title": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "gpl2-title": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "lgpl3-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "lgpl2-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "agpl3-title": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "mpl-title": "Mozilla Public License Version 2.0",
+    "epl2-title": "Eclipse Public License - v 2.0",
+    "epl1-title": "Eclipse Public License - v 1.0",
+    "cc0-title": "CC0 1.0 Universal",
 }
 
 # Licence and the sentences that must follow each other; of several rules that match, the longest counts.
@@ -83,4 +128,56 @@ RULES = [
     ("CC-BY-4.0", ["cc-by-work"]),
     ("CC-BY-SA-4.0", ["cc-by-sa"]),
     ("Unlicense", ["public-domain"]),
+    ("LGPL-3.0-or-later", ["lgpl-free", "lgpl3-terms"]),
+    ("LGPL-3.0-or-later", ["gpl-free", "lgpl3-terms"]),
+    ("LGPL-2.1-or-later", ["lgpl-free", "lgpl2-terms", "lgpl2-version"]),
+    ("LGPL-2.1-or-later", ["gpl-free", "lgpl2-terms", "lgpl2-version"]),
+    ("AGPL-3.0-or-later", ["gpl-free", "agpl3-terms"]),
+    ("Zlib", ["zlib-as-is", "zlib-liable", "zlib-grant"]),
+    ("EPL-2.0", ["epl2-materials"]),
+    ("EPL-1.0", ["epl1-materials"]),
+    ("Apache-2.0", ["apache-title"]),
+    ("GPL-3.0-only", ["gpl3-title"]),
+    ("GPL-2.0-only", ["gpl2-title"]),
+    ("LGPL-3.0-only", ["lgpl3-title"]),
+    ("LGPL-2.1-only", ["lgpl2-title"]),
+    ("AGPL-3.0-only", ["agpl3-title"]),
+    ("MPL-2.0", ["mpl-title"]),
+    ("EPL-2.0", ["epl2-title"]),
+    ("EPL-1.0", ["epl1-title"]),
+    ("CC0-1.0", ["cc0-title"]),
 ]
+
+# Names that a notice such as "This project is licensed under the ..." gives a licence.
+NAMES = {
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0"],
+    "MIT": ["MIT License", "MIT"],
+    "ISC": ["ISC License", "ISC"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "BSD-3-Clause", "New BSD License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "BSD-2-Clause", "Simplified BSD License"],
+    "Zlib": ["zlib License", "zlib"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, Version 2.0", "MPL 2.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License, Version 2.0", "Eclipse Public License v2.0", "EPL 2.0"],
+    "EPL-1.0": ["Eclipse Public License 1.0", "Eclipse Public License, Version 1.0", "Eclipse Public License v1.0", "EPL 1.0"],
+    "CC-BY-4.0": ["Creative Commons Attribution 4.0 International License", "CC BY 4.0"],
+    "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 4.0"],
+    "CC-BY-NC-4.0": ["Creative Commons Attribution-NonCommercial 4.0 International License", "CC BY-NC 4.0"],
+    "CC0-1.0": ["CC0 1.0 Universal", "CC0 1.0", "CC0"],
+    "Unlicense": ["Unlicense"],
+}
+for _short, _long, _version in [
+    ("GPL", "General", "3.0"), ("GPL", "General", "2.0"), ("AGPL", "Affero General", "3.0"),
+    ("LGPL", "Lesser General", "3.0"), ("LGPL", "Lesser General", "2.1"),
+]:
+    _numbers = {_version, _version.removesuffix(".0")}
+    _names = [
+        name
+        for n in sorted(_numbers)
+        for title in (f"GNU {_long} Public License", f"GNU {_short}", _short)
+        for name in (f"{title}, version {n}", f"{title} v{n}", f"{title} {n}")
+    ] + [f"{_short}v{n}" for n in sorted(_numbers)]
+    NAMES[f"{_short}-{_version}-only"] = _names + [f"{name} only" for name in _names]
+    NAMES[f"{_short}-{_version}-or-later"] = [f"{name} or {end}" for name in _names for end in ("later", "any later version")]
+
+SENTENCES |= {f"{licence} notice": f"This project is licensed under the {names[0]}." for licence, names in NAMES.items()}
+RULES += [(licence, [f"{licence} notice"]) for licence in NAMES]

@@ -1,7 +1,8 @@
 """Licence notices in documents, recognised sentence by sentence.
 
 Sentences are normalised (lower case, words and version numbers only) and looked
-up among the known licence sentences.  The identifiers found in a text form a
+up among the known licence sentences; a notice may name its subject ("This project
+is licensed under ...") and use any usual name of the licence.  The identifiers found in a text form a
 sequence, in which ordered rules find licences; other sentences, such as
 copyright lines, may stand between them.
 """
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from cargolake.llm.licence_rules import RULES, SENTENCES
+from cargolake.llm.licence_rules import NAMES, RULES, SENTENCES
 from cargolake.llm.tables import as_batch, read_table, text_slices, texts_of
 
 _END = re.compile(r"[.;:!?]+(?=\s|$)|\n[ \t\r]*\n")
@@ -27,6 +28,19 @@ def normalised(sentence: str) -> tuple[str, ...]:
 
 KNOWN = {normalised(text): name for name, text in SENTENCES.items()}
 LONGEST = max(map(len, KNOWN))
+NAMED = {" ".join(normalised(name)): f"{licence} notice" for licence, names in NAMES.items() for name in names}
+_NOTICE = re.compile(
+    r"(?:(?:this|the|all|our) (?:\w+ ){1,4}(?:is|are) )?(?:(?:made )?available|distributed|licensed|provided|published|released) "
+    r"under (?:the )?(?:terms of (?:the )?)?(.+)"
+)
+
+
+def known_sentence(words: tuple[str, ...]) -> str | None:
+    """The identifier of a licence sentence or of a notice that names a licence."""
+    if words in KNOWN:
+        return KNOWN[words]
+    notice = _NOTICE.fullmatch(" ".join(words)) if "under" in words else None
+    return NAMED.get(notice[1]) if notice else None
 
 
 def licence_sentences(text: str) -> list[tuple[str, int, int]]:
@@ -44,8 +58,8 @@ def licence_sentences(text: str) -> list[tuple[str, int, int]]:
             words = normalised(text[line:line_end]) + words
             if len(words) > LONGEST:
                 break
-            if words in KNOWN:
-                best = (KNOWN[words], line, end)
+            if name := known_sentence(words):
+                best = (name, line, end)
             line_end = line
         if best:
             name, first, last = best

@@ -1,5 +1,7 @@
 """Licence notices in short texts."""
 
+import pytest
+
 from cargolake.llm.licence_rules import RULES, SENTENCES
 from cargolake.llm.licences import find_licences, licences_of
 
@@ -19,6 +21,23 @@ def test_wrapped_text_with_lines_between():
     assert licences_of("We talked about the MIT License. It was released.") == []
 
 
+@pytest.mark.parametrize(
+    ("notice", "licence"),
+    [
+        ("This project is licensed under the MIT License.", "MIT"),
+        ("The source code is released under the terms of the Apache License 2.0.", "Apache-2.0"),
+        ("This library is distributed under the GNU Lesser General Public License v2.1 or later.", "LGPL-2.1-or-later"),
+        ("Licensed under AGPLv3.", "AGPL-3.0-only"),
+        ("All data files are available under CC0 1.0.", "CC0-1.0"),
+        ("    GNU GENERAL PUBLIC LICENSE\n      Version 3, 29 June 2007\n\n Copyright (C) 2007", "GPL-3.0-only"),
+        ("Mozilla Public License Version 2.0\n==================================\n\n1. Definitions", "MPL-2.0"),
+    ],
+)
+def test_usual_notices_and_titles(notice, licence):
+    assert [found[0] for found in licences_of(f"Some tool.\n\n{notice}\n")] == [licence]
+    assert licences_of("This project is licensed under the terms that its authors chose.") == []
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, licence string"
     notice = "Released under the MIT License."
