@@ -27,7 +27,8 @@ from cargolake.llm.tables import appended, carried, read_table, text_slices, tex
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
 KEYS_PER_SHARD = 100_000
-SALTS = 8  # parts in which a shard is asked, so that a line found everywhere doesn't fill one task
+SALTS = 8  # parts, at least, in which a shard is asked, so that a line found everywhere doesn't fill one task
+LINES_PER_COPY = 1_000_000  # line hashes in one part, on average
 
 _BLANK = " \t\n\x0b\x0c\r"
 
@@ -111,6 +112,11 @@ def _without_lines(min_chars: int):
     return run
 
 
+def index_copies(lines: int, shards: int) -> int:
+    """How many copies of each shard's index share the work of looking up this many lines."""
+    return max(SALTS, -(-lines // (shards * LINES_PER_COPY)))
+
+
 def remove_repeated_lines(
     docs: DataFrame,
     min_chars: int = MIN_CHARS,
@@ -142,6 +148,7 @@ def remove_repeated_lines(
         "frequent-lines",
     )
     shards = 1 + frequent.count() // keys_per_shard
+    salts = index_copies(lines.count(), shards)
     shard = F.pmod("key", F.lit(shards)).cast("int").alias("shard")
     index = (
         frequent.select(shard, "key", "fingerprint", "documents", "last")
@@ -149,11 +156,11 @@ def remove_repeated_lines(
         .mapInArrow(_build, "shard int, index binary")
     )
     asked = lines.select(
-        shard, F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int").alias("salt"), F.lit(None).cast("binary").alias("index"),
+        shard, F.pmod(F.xxhash64("id"), F.lit(salts)).cast("int").alias("salt"), F.lit(None).cast("binary").alias("index"),
         "id", "key", "fingerprint",
     )
     offered = index.select(
-        "shard", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"), "index",
+        "shard", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"), "index",
         *(F.lit(None).cast("long").alias(c) for c in ("id", "key", "fingerprint")),
     )
     hits = (

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 
+from cargolake.llm import repeated_lines
 from cargolake.llm.line_index import LineIndex
 from cargolake.llm.repeated_lines import remove_repeated_lines
 
@@ -51,3 +52,8 @@ def test_index_finds_its_keys_and_no_others():
     assert sorted(slots.tolist()) == list(range(5000))
     assert (index.last[slots] == last).all() and (index.counts[slots] == counts % 1000).all()
     assert (index.find(keys + 1, marks) == -1).all() and (index.find(keys, marks + 1) == -1).all()
+
+
+def test_index_copies_follow_the_number_of_lines():
+    for lines, shards in [(0, 1), (10**7, 1), (10**10, 1), (10**12, 50)]:
+        assert lines / (shards * repeated_lines.index_copies(lines, shards)) <= repeated_lines.LINES_PER_COPY
