@@ -18,6 +18,7 @@ FEED_VIEWS = [
     "products_per_plant",
     "plant_ports",
     "put_events",
+    "catalogue_exports",
 ]
 
 
