@@ -5,21 +5,24 @@ by its number of words and share of linked words, the same two figures of its
 neighbours, and where it stands: in a heading, in a part of the page that its
 tag, class or id calls an aside (menus, headers, footers, sidebars, notices,
 adverts, forms, comments), or in the marked article.  Class names also describe the
-layout of a page, so a ``main`` element is never an aside, and neither is an article
-whose wrapper only sounds like one, if it holds most of the page's text.  A decision
-tree tells main text from the rest.  It is grown from the labelled rows of ``block_labels.csv``,
-which were written by hand for this purpose.
+layout of a page and the topics of an article.  So they never make an aside of an
+``article`` or ``main`` element itself, and an article in a part that only sounds like an
+aside counts as long as no article, ``main`` or main heading stands elsewhere on the page.
+A decision tree tells main text from the rest.  It is grown from the labelled rows of
+``block_labels.csv``, which were written by hand for this purpose.
 """
 
 from __future__ import annotations
 
 import csv
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cache
 from html.parser import HTMLParser
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -79,48 +82,78 @@ class Block:
     linked: list[str] = field(default_factory=list)
 
 
+class Element(NamedTuple):
+    """An open element, with what it takes over from those around it."""
+
+    tag: str = ""
+    hidden: bool = False
+    aside: int = 0
+    main: bool = False
+    article: bool = False
+    heading: bool = False
+    link: bool = False
+    container: int = -1  # place of the innermost open element that is not inline
+
+
 class BlockParser(HTMLParser):
-    """Collects the text blocks of a page in page order."""
+    """Collects the text blocks of a page in page order, in time that grows with its length only."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open: list[tuple[str, bool, int, bool]] = []  # tag, hidden, aside, main
+        self.main_elsewhere = False  # an article, main or h1 element outside all asides
+        self._open: list[Element] = []
+        self._count: Counter[str] = Counter()
         self._block: Block | None = None
 
-    def _state(self) -> tuple[bool, int, bool]:
-        return self._open[-1][1:] if self._open else (False, 0, False)
+    def _inner(self) -> Element:
+        return self._open[-1] if self._open else Element()
+
+    def _cut(self, size: int) -> None:
+        while len(self._open) > size:
+            self._count[self._open.pop().tag] -= 1
+
+    def _aside(self, tag: str, role: str, names: list[str], around: Element) -> int:
+        """How surely an element is an aside."""
+        is_main = tag == "main" or role == "main"
+        own_header = tag == "header" and around.main  # holds the article's own title
+        if role in ASIDE_ROLES or (tag in ASIDE_TAGS and not own_header):
+            return CERTAIN
+        if is_main:
+            return 0
+        if tag == "article" and around.aside == NAMED and not around.article:
+            return WRAPPED
+        if tag in ("html", "body", "article") or own_header:
+            return around.aside
+        return max(around.aside, *map(_named_aside, names))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self._block = None
         if tag in EMPTY:
             return
-        if tag in SELF_CLOSING:
-            self._close(tag, within=True)
+        container = self._inner().container
+        if tag in SELF_CLOSING and container >= 0 and self._open[container].tag == tag:
+            self._cut(container)
         if tag == "body":
-            self._open = [o for o in self._open if o[0] == "html"]
-        hidden, aside, main = self._state()
+            self._cut(int(bool(self._open) and self._open[0].tag == "html"))
+        around = self._inner()
         given = {name: value or "" for name, value in attrs}
         role = given.get("role", "").lower()
-        # A header inside an article holds the article's own title.
-        own_header = tag == "header" and main
-        if tag == "main" or role == "main":
-            aside = 0
-        elif tag == "article" and aside == NAMED and all(o[0] != "article" for o in self._open):
-            aside = WRAPPED
-        if role in ASIDE_ROLES or (tag in ASIDE_TAGS and not own_header):
-            aside = CERTAIN
-        elif tag not in ("html", "body", "main") and role != "main" and not own_header:
-            aside = max(aside, _named_aside(given.get("class", "")), _named_aside(given.get("id", "")))
-        self._open.append(
-            (
-                tag,
-                hidden or tag in HIDDEN or "hidden" in given,
-                aside,
-                main or tag in MAIN_TAGS or role == "main",
-            )
+        main = tag in MAIN_TAGS or role == "main"
+        element = Element(
+            tag,
+            around.hidden or tag in HIDDEN or "hidden" in given,
+            self._aside(tag, role, [given.get("class", ""), given.get("id", "")], around),
+            around.main or main,
+            around.article or tag == "article",
+            around.heading or tag in HEADINGS,
+            around.link or tag == "a",
+            around.container if tag in INLINE else len(self._open),
         )
+        self.main_elsewhere |= (main or tag == "h1") and not element.aside and not element.hidden
+        self._open.append(element)
+        self._count[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -129,29 +162,22 @@ class BlockParser(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._block = None
-        self._close(tag)
-
-    def _close(self, tag: str, within: bool = False) -> None:
-        """Close the innermost open ``tag``; with ``within`` only if no other container stands between."""
-        for at in range(len(self._open) - 1, -1, -1):
-            name = self._open[at][0]
-            if name == tag:
-                del self._open[at:]
-                return
-            if within and name not in INLINE:
-                return
+        if self._count[tag]:
+            while self._inner().tag != tag:
+                self._cut(len(self._open) - 1)
+            self._cut(len(self._open) - 1)
 
     def handle_data(self, data: str) -> None:
-        hidden, aside, main = self._state()
-        if hidden:
+        around = self._inner()
+        if around.hidden:
             return
         if self._block is None:
             if not data.strip():
                 return
-            self._block = Block(any(o[0] in HEADINGS for o in self._open), aside, main)
+            self._block = Block(around.heading, around.aside, around.main)
             self.blocks.append(self._block)
         self._block.parts.append(data)
-        if any(o[0] == "a" for o in self._open):
+        if around.link:
             self._block.linked.append(data)
 
 
@@ -159,11 +185,8 @@ def page_blocks(html: str) -> list[Block]:
     parser = BlockParser()
     parser.feed(html)
     parser.close()
-    words = [0] * (CERTAIN + 1)
-    for block in parser.blocks:
-        words[block.aside] += len("".join(block.parts).split()) - len("".join(block.linked).split())
     for block in parser.blocks:
-        if block.aside == WRAPPED and words[WRAPPED] > words[0]:
+        if block.aside == WRAPPED and not parser.main_elsewhere:
             block.aside = 0
     return parser.blocks
 

@@ -1,5 +1,7 @@
 """Main text of small pages written for the tests."""
 
+import time
+
 import pytest
 
 from cargolake.llm.main_text import extract_main_text, main_text
@@ -57,6 +59,22 @@ def test_articles_in_real_asides_stay_out():
     assert main_text(f"<div>{text}</div><div id='comments'>{comments}</div>") == f"{PARAGRAPH}\n{PARAGRAPH}"
 
 
+def test_topics_of_an_article_are_not_asides():
+    classes = "post-7 post category-social tag-newsletter related comments-open"
+    comments = f"<ol class='comment-list'>{f'<li><article class=comment-body><p>{REMARK}</p></article>' * 30}</ol>"
+    page = f"<article id='share' class='{classes}'><h1>The title</h1><p>Short news.</p><div class='sharing'>Share this text</div></article>{comments}"
+    assert main_text(f"<body class='single sidebar'>{page}") == "The title\nShort news."
+    assert main_text(f"<div class='content sidebar-right'>{page}</div>") == "The title\nShort news."
+    assert main_text(f"<main class='widget related'><p>{PARAGRAPH}</p></main>") == PARAGRAPH
+
+
+def test_time_grows_with_the_page_only():
+    for tag in ("<div>", "<b>", "<li>", "<p><b>", "<b><li></li>", "</div>", "<article class='x'>", "<html><body>"):
+        started = time.process_time()
+        assert main_text(tag * 100_000 + f"<p>{PARAGRAPH}</p>").endswith(PARAGRAPH)
+        assert time.process_time() - started < 20
+
+
 def test_odd_rows(spark):
     schema = "page_id long, url string, html string, text string"
     rows = [(None, None, None, "x"), (1, "u", "", ""), (2, "u", "no tags &am", None), (3, "u", "<p" * 50, ""), (4, "u", "<article>cut &amp", "")]
