@@ -73,11 +73,12 @@ class WordEncoder:
         self._words = Memo(self._encode)
 
     def _encode(self, word: str) -> tuple[bytes, bytes]:
-        letters = word.rstrip(self._MARKS)
-        if letters != word and letters.lower().isalpha():  # the vocabulary splits letters from other marks
-            (ids, text), (more, marks) = self._words[letters], self._words[word[len(letters) :]]
-            return ids + more, text + b" " + marks
+        # Normalising may split a letter into one and a mark, which then are two words.
         plain = "".join(c.lower() for c in unicodedata.normalize("NFC", word))
+        letters = plain.rstrip(self._MARKS)
+        if letters != plain and letters.isalpha():  # the vocabulary splits letters from other marks
+            (ids, text), (more, marks) = self._words[letters], self._words[plain[len(letters) :]]
+            return ids + more, text + b" " + marks
         if plain.isalpha():  # a single word for the merges, without the steps before them
             tokens = self._tokenizer.model.tokenize("".join(map(self._LETTERS.__getitem__, plain.encode())))
             return as_bytes([t.id for t in tokens]), " ".join([t.value for t in tokens]).encode()

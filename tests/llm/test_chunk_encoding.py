@@ -2,12 +2,13 @@
 
 import os
 import random
+import unicodedata
 
 import numpy as np
 from tokenizers import Tokenizer
 
 from cargolake.llm.chunk_encoding import ChunkEncoder, cuts, encode_documents
-from cargolake.llm.tokens import ByteEncoder, tokenizer_folder
+from cargolake.llm.tokens import ByteEncoder, WordEncoder, tokenizer_folder
 
 
 def odd_texts():
@@ -33,6 +34,17 @@ def test_chunks_give_the_ids_of_whole_texts():
         assert decoded.decode() == library.decode(want, skip_special_tokens=False)
 
 
+def test_every_character_alone_and_before_a_full_stop():
+    library = Tokenizer.from_file(os.path.join(tokenizer_folder(), "word_bpe_49k.json"))
+    encoder = WordEncoder(tokenizer_folder())
+    characters = [c for c in map(chr, range(0x110000)) if unicodedata.category(c) not in ("Cn", "Co", "Cs")]
+    texts = [text for c in characters for text in (c, f"{c}.", f"a{c}!")]
+    for start in range(0, len(texts), 50_000):
+        part = texts[start : start + 50_000]
+        for text, want in zip(part, library.encode_batch(part, add_special_tokens=False), strict=True):
+            assert np.frombuffer(encoder.encode(encoder.words(text))[0], "<u4").tolist() == want.ids, repr(text)
+
+
 def test_words_give_the_byte_level_ids_of_whole_texts():
     library = Tokenizer.from_file(os.path.join(tokenizer_folder(), "byte_bpe_50k.json"))
     encoder = ByteEncoder(tokenizer_folder())
