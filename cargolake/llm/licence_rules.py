@@ -3,11 +3,13 @@
 Covered are Apache-2.0, MIT, ISC, BSD-2-Clause, BSD-3-Clause, Zlib, GPL-2.0, GPL-3.0,
 LGPL-2.1, LGPL-3.0, AGPL-3.0, MPL-2.0, EPL-1.0, EPL-2.0, CC-BY-4.0, CC-BY-SA-4.0,
 CC-BY-NC-4.0, CC0-1.0 and Unlicense.  The full texts of the Apache, GNU, Mozilla,
-Eclipse and CC0 licences are recognised by their titles.  Other licences and freely
-worded notices give no match.
+Eclipse and CC0 licences are recognised by their titles, and source files by an SPDX tag
+with one licence.  Other licences, tags that combine licences and freely worded notices
+give no match.
 """
 
 # Identifier and wording of each sentence, as the licence texts and usual notices have it.
+# "<name>" stands for the words that name an organisation or a program.
 SENTENCES = {
     "apache-notice": "Licensed under the Apache License, Version 2.0.",
     "apache-grant": 'Licensed under the Apache License, Version 2.0 (the "License");',
@@ -43,12 +45,21 @@ SENTENCES = {
         "following disclaimer in the documentation and/or other materials provided with the distribution."
     ),
     "bsd-no-endorsement": (
-        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "Neither the name of <name> nor the names of its contributors may be used to endorse or promote "
         "products derived from this software without specific prior written permission."
     ),
+    # What follows a name that ends with a full stop, such as "Example Inc."
+    "bsd-no-endorsement-end": (
+        "nor the names of its contributors may be used to endorse or promote products derived from this software without "
+        "specific prior written permission."
+    ),
+    "bsd-no-author": (
+        "The name of <name> may not be used to endorse or promote products derived from this software without specific prior "
+        "written permission."
+    ),
     "gpl3-work": "This work is licensed under the GNU General Public License, version 3.",
     "gpl2-work": "This work is licensed under the GNU General Public License, version 2.",
-    "gpl-free": "This program is free software:",
+    "gpl-free": "<name> is free software:",
     "gpl3-terms": (
         "you can redistribute it and/or modify it under the terms of the GNU General Public "
         "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
@@ -66,7 +77,6 @@ SENTENCES = {
     "cc-by-sa": "Licensed under CC BY-SA 4.0.",
     "cc-by-work": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "public-domain": "This is free and unencumbered software released into the public domain.",
-    "lgpl-free": "This library is free software:",
     "lgpl3-terms": (
         "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the "
         "Free Software Foundation, either version 3 of the License, or (at your option) any later version."
@@ -117,6 +127,8 @@ RULES = [
     ("MIT", ["mit-licensed"]),
     ("ISC", ["isc-grant"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-no-endorsement"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-no-endorsement-end"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-no-author"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("GPL-3.0-only", ["gpl3-work"]),
     ("GPL-2.0-only", ["gpl2-work"]),
@@ -128,9 +140,7 @@ RULES = [
     ("CC-BY-4.0", ["cc-by-work"]),
     ("CC-BY-SA-4.0", ["cc-by-sa"]),
     ("Unlicense", ["public-domain"]),
-    ("LGPL-3.0-or-later", ["lgpl-free", "lgpl3-terms"]),
     ("LGPL-3.0-or-later", ["gpl-free", "lgpl3-terms"]),
-    ("LGPL-2.1-or-later", ["lgpl-free", "lgpl2-terms", "lgpl2-version"]),
     ("LGPL-2.1-or-later", ["gpl-free", "lgpl2-terms", "lgpl2-version"]),
     ("AGPL-3.0-or-later", ["gpl-free", "agpl3-terms"]),
     ("Zlib", ["zlib-as-is", "zlib-liable", "zlib-grant"]),

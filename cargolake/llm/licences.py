@@ -18,20 +18,29 @@ from pyspark.sql import DataFrame, SparkSession
 from cargolake.llm.licence_rules import NAMES, RULES, SENTENCES
 from cargolake.llm.tables import as_batch, read_table, text_slices, texts_of
 
-_END = re.compile(r"[.;:!?]+(?=\s|$)|\n[ \t\r]*\n")
+_END = re.compile(r"SPDX-License-Identifier:[^\n]*|[.;:!?]+(?=\s|$)|\n[ \t\r]*\n", re.IGNORECASE)
 _WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
 
 
 def normalised(sentence: str) -> tuple[str, ...]:
-    return tuple(_WORD.findall(sentence.lower()))
-
-
-KNOWN = {normalised(text): name for name, text in SENTENCES.items()}
-LONGEST = max(map(len, KNOWN))
+    return tuple(_WORD.findall(sentence.lower().replace("+", " or later")))
+
+
+LONGEST_NAME = 12  # words
+KNOWN = {normalised(text): name for name, text in SENTENCES.items() if "<name>" not in text}
+# Sentences that name someone, by their last word.
+NAMING: dict[str, list[tuple[re.Pattern, str]]] = {}
+for _id, _text in SENTENCES.items():
+    if "<name>" in _text:
+        _before, _after = (" ".join(normalised(part)) for part in _text.split("<name>"))
+        _pattern = re.compile(rf"{_before} ?(?:\S+ ){{1,{LONGEST_NAME}}}{_after}")
+        NAMING.setdefault(_after.split()[-1], []).append((_pattern, _id))
+LONGEST = max(len(normalised(text)) for text in SENTENCES.values()) + LONGEST_NAME
+TAGGED = {("spdx", "license", "identifier", *normalised(tag)): f"{licence} notice" for licence in NAMES for tag in (licence, licence.removesuffix("-only"))}
 NAMED = {" ".join(normalised(name)): f"{licence} notice" for licence, names in NAMES.items() for name in names}
 _NOTICE = re.compile(
     r"(?:(?:this|the|all|our) (?:\w+ ){1,4}(?:is|are) )?(?:(?:made )?available|distributed|licensed|provided|published|released) "
-    r"under (?:the )?(?:terms of (?:the )?)?(.+)"
+    r"under (?:the )?(?:terms of (?:the )?)?(.+?)(?: (?:see|as|which|found|in) .+)?"
 )
 
 
@@ -39,6 +48,11 @@ def known_sentence(words: tuple[str, ...]) -> str | None:
     """The identifier of a licence sentence or of a notice that names a licence."""
     if words in KNOWN:
         return KNOWN[words]
+    if words in TAGGED:
+        return TAGGED[words]
+    for pattern, name in NAMING.get(words[-1], ()) if words else ():
+        if pattern.fullmatch(" ".join(words)):
+            return name
     notice = _NOTICE.fullmatch(" ".join(words)) if "under" in words else None
     return NAMED.get(notice[1]) if notice else None
 

@@ -8,8 +8,9 @@ from cargolake.llm.licences import find_licences, licences_of
 
 def test_rules_name_known_sentences():
     assert {name for _, rule in RULES for name in rule} == set(SENTENCES)
+    named = {name: text.replace("<name>", "the copyright holder") for name, text in SENTENCES.items()}
     for licence, rule in RULES:
-        text = "Copyright 2020 A.\n\n" + "\n\n".join(SENTENCES[name] for name in rule)
+        text = "Copyright 2020 A.\n\n" + "\n\n".join(named[name] for name in rule)
         assert [(found[0], found[3]) for found in licences_of(text)] == [(licence, len(rule))]
 
 
@@ -38,6 +39,29 @@ def test_usual_notices_and_titles(notice, licence):
     assert licences_of("This project is licensed under the terms that its authors chose.") == []
 
 
+@pytest.mark.parametrize("holder", ["Google Inc.", "Google", "the University of Example, Department of\n Things,", "the copyright holder"])
+def test_bsd_texts_name_their_holder(holder):
+    grant = "\n".join(SENTENCES[name] for name in ("bsd-grant", "bsd-source", "bsd-binary"))
+    last = SENTENCES["bsd-no-endorsement"].replace("<name>", holder)
+    assert [found[0] for found in licences_of(f"{grant}\n{last}\n")] == ["BSD-3-Clause"]
+    assert [found[0] for found in licences_of(f"{grant}\n")] == ["BSD-2-Clause"]
+
+
+@pytest.mark.parametrize(
+    ("text", "licence"),
+    [
+        ("// SPDX-License-Identifier: MIT\n#include <stdio.h>\nint main() {}", "MIT"),
+        ("/* SPDX-License-Identifier: GPL-2.0+ */\nint x;", "GPL-2.0-or-later"),
+        ("# SPDX-License-Identifier: LGPL-2.1\nimport os", "LGPL-2.1-only"),
+        (f"Foo is free software: {SENTENCES['gpl3-terms']}", "GPL-3.0-or-later"),
+        ("Licensed under the MIT license, see LICENSE.", "MIT"),
+    ],
+)
+def test_tags_and_named_programs(text, licence):
+    assert [found[0] for found in licences_of(text)] == [licence]
+    assert licences_of("# SPDX-License-Identifier: MIT OR Apache-2.0\nFoo is free software: try it.") == []
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, licence string"
     notice = "Released under the MIT License."
