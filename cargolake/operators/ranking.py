@@ -10,8 +10,10 @@
     A global dense rank computed over the *distinct* values only, then joined
     back.  The window that numbers the values runs in one partition, so it is
     meant for columns whose distinct values are bounded by the lookup
-    dimensions (a score that depends on plant and lane, a mean per carrier and
-    port) rather than by the number of orders.
+    dimensions (a mean per carrier and port) rather than by the number of orders.
+
+``number_values``
+    The same ranks over any number of distinct values, numbered by the whole cluster.
 
 ``rank_within_groups``
     SQL ``rank()`` (gaps after ties) inside groups, computed from counts per
@@ -27,6 +29,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cargolake.operators.running import running_totals
+
 
 def sort_key(column: str, ascending: bool = True, nulls_last: bool = False) -> Column:
     c = F.col(column)
@@ -70,6 +74,13 @@ def dense_rank_values(
     return distinct.withColumn(rank_col, F.dense_rank().over(w).cast("int"))
 
 
+def number_values(df: DataFrame, value: str, rank_col: str, ascending: bool = True, nulls_last: bool = False) -> DataFrame:
+    """As ``dense_rank_values``, without a limit on the number of distinct values."""
+    distinct = df.select(value).distinct().withColumn("_one", F.lit(1).cast("bigint"))
+    numbered = running_totals(distinct, [], [sort_key(value, ascending, nulls_last)], "_one", rank_col)
+    return numbered.select(value, F.col(rank_col).cast("int").alias(rank_col))
+
+
 def with_dense_rank(
     df: DataFrame,
     value: str,

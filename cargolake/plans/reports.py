@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cargolake.functions.scalar import utilization_tier
 from cargolake.operators.ranking import rank_within_groups, sort_key
-from cargolake.operators.running import running_count_and_sum
+from cargolake.operators.running import running_totals
 from cargolake.plans.mart import Lookups
 
 UTILIZATION_THRESHOLD = 90.0
@@ -64,34 +64,11 @@ def overflow_days(enriched: DataFrame, threshold: int = OVERFLOW_THRESHOLD) -> D
     )
 
 
-# Order-id ranges that each (warehouse, day) is cut into for the running totals.
-ID_RANGES = 64
-
-
-def id_range_edges(orders: DataFrame, ranges: int = ID_RANGES) -> list[int]:
-    """Order ids that cut the orders into about equally many rows, so outlying ids don't matter."""
-    quantiles = [i / ranges for i in range(1, ranges)]
-    return sorted({int(edge) for edge in orders.approxQuantile("order_id", quantiles, 0.2 / ranges)})
-
-
-def running_order_totals(enriched: DataFrame, id_edges: list[int]) -> DataFrame:
-    """Per plant, in (date, id) order: a running row count and a running sum of order ids.
-
-    Each (plant, day) is cut into order-id ranges at ``id_edges``, so a busy
-    day is numbered by many tasks.
-    """
-    base = enriched.select("order_id", "plant_code", "order_date")
-    out = running_count_and_sum(
-        base,
-        partition=["plant_code"],
-        coarse="order_date",
-        fine=["order_id"],
-        summed="order_id",
-        count_col="running_order_count",
-        sum_col="running_order_id_sum",
-        fine_edges=id_edges,
-    )
-    return out.select("order_id", "plant_code", "order_date", "running_order_count", "running_order_id_sum")
+def running_order_totals(enriched: DataFrame) -> DataFrame:
+    """Per plant, in (date, id) order: a running row count and a running sum of order ids."""
+    rows = enriched.select("order_id", "plant_code", "order_date")
+    order = [sort_key("order_date"), sort_key("order_id")]
+    return running_totals(rows, ["plant_code"], order, "order_id", "running_order_count", "running_order_id_sum")
 
 
 def carriers_without_rates(enriched: DataFrame, lookups: Lookups) -> DataFrame:

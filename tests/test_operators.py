@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cargolake.operators.ranking import rank_within_groups, sort_key, with_dense_rank
-from cargolake.operators.running import running_count_and_sum
+from cargolake.operators.ranking import number_values, rank_within_groups, sort_key, with_dense_rank
+from cargolake.operators.running import running_totals
 from cargolake.operators.surrogate import assign_sequential_ids
 
 ROWS = st.lists(
@@ -55,11 +55,11 @@ def test_rank_within_groups_equals_plain_rank(spark, rows, ascending, nulls_last
 
 
 @SETTINGS
-@given(rows=ROWS, edges=st.sampled_from([(), (0,), (-3, 1, 2), (5, 1000)]))
-def test_running_totals_equal_plain_window(spark, rows, edges):
+@given(rows=ROWS, scale=st.sampled_from([1, 1 << 56]))
+def test_running_totals_equal_plain_window(spark, rows, scale):
     # A total order inside each group: (c, v) made unique by dropping repeats.
-    df = _frame(spark, rows).dropDuplicates(["g", "c", "v"])
-    ours = running_count_and_sum(df, ["g"], "c", ["v"], "v", "n", "s", fine_edges=edges)
+    df = _frame(spark, rows).dropDuplicates(["g", "c", "v"]).withColumn("v", F.col("v") * scale)
+    ours = running_totals(df, ["g"], [sort_key("c"), sort_key("v")], "v", "n", "s")
     w = (
         Window.partitionBy("g")
         .orderBy(sort_key("c"), sort_key("v"))
@@ -71,6 +71,27 @@ def test_running_totals_equal_plain_window(spark, rows, edges):
     )
 
 
+def test_running_totals_over_many_ranges(spark):
+    """One group holds almost all rows, and batches are shorter than ranges."""
+    df = spark.range(5000).select(F.when(F.col("id") % 50 > 0, "hot").otherwise(F.col("id").cast("string")).alias("g"), F.col("id").alias("v"))
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "100"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        rows = running_totals(df, ["g"], [sort_key("v", ascending=False)], "v", "n", "s").collect()
+        ranks = {r.v: r["rank"] for r in number_values(df, "v", "rank", ascending=False).collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    count = total = 0
+    for row in sorted((r for r in rows if r.g == "hot"), key=lambda r: -r.v):
+        count, total = count + 1, total + row.v
+        assert (row.n, row.s) == (count, total)
+    assert len(rows) == 5000 and all((r.n, r.s) == (1, r.v) for r in rows if r.g != "hot")
+    assert ranks == {v: 5000 - v for v in range(5000)}
+
+
 @SETTINGS
 @given(rows=ROWS, start=st.integers(0, 1000))
 def test_sequential_ids_are_dense_and_stable(spark, rows, start):
