@@ -29,6 +29,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cargolake.operators.broadcast import broadcast_measured
 from cargolake.operators.running import running_totals
 
 
@@ -106,7 +107,10 @@ def rank_within_groups(
     ascending: bool = True,
     nulls_last: bool = False,
 ) -> DataFrame:
-    """Add SQL ``rank()`` of ``value`` inside ``groups`` (null groups are one group)."""
+    """Add SQL ``rank()`` of ``value`` inside ``groups`` (null groups are one group).
+
+    The ranks are counted first, so that ``df`` isn't shuffled to reach them when they are few.
+    """
     counts = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_rows"))
     w = (
         Window.partitionBy(*groups)
@@ -118,4 +122,4 @@ def rank_within_groups(
         value,
         (F.coalesce(F.sum("_rows").over(w), F.lit(0)) + 1).cast("int").alias(rank_col),
     )
-    return null_safe_join(df, ranks, [*groups, value], "left")
+    return null_safe_join(df, broadcast_measured(ranks), [*groups, value], "left")

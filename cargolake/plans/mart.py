@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cargolake.functions.scalar import report_date_col, risk_score, utilization_pct
 from cargolake.operators.broadcast import BROADCAST_ROW_LIMIT, broadcast_within, row_counts
-from cargolake.operators.ranking import first_per_key, sort_key, with_dense_rank
+from cargolake.operators.ranking import dense_rank_values, first_per_key, null_safe_join, sort_key, with_dense_rank
 from cargolake.schemas import ENRICHED_COLUMNS
 from cargolake.sources.feeds import Feeds
 
@@ -276,21 +276,28 @@ def order_routing_priority(enriched: DataFrame, health: DataFrame, lookups: Look
     """Per fact order: risk score from plant utilisation and transit days, dense-ranked over all orders.
 
     The ranking covers every enriched order; only then are non-fact orders
-    dropped, so ranks keep their gaps.  Scores depend only on (plant, transit
-    days), so the ranked distinct scores form a small table.
+    dropped, so ranks keep their gaps.  A score depends only on (plant, transit
+    days), so scores and ranks are settled on these pairs, and the orders only
+    look theirs up.
     """
     # Only plants with a capacity row have a utilisation, so the capacity feed bounds this side.
     utilization = health.select(F.col("plant_id").alias("plant_code"), "utilization_pct").where(
         F.col("plant_code").isNotNull() & F.col("utilization_pct").isNotNull()
     )
+    pairs = ["plant_code", "tpt_day_cnt"]
     scored = (
-        enriched.select("order_id", "plant_code", "carrier", "tpt_day_cnt")
+        enriched.select(*pairs)
+        .distinct()
         .join(broadcast_within(utilization, lookups.capacity_rows, lookups.max_rows), "plant_code", "left")
         .withColumn("risk_score", risk_score("utilization_pct", "tpt_day_cnt"))
     )
-    facts = known_fact_rows(scored, lookups)
-    ranked = with_dense_rank(facts, "risk_score", "risk_rank", ascending=False, nulls_last=True, ranked_over=scored)
-    ranked = ranked.where(F.col("order_id").isNotNull())
+    # Facts have a known plant, and transit days from a freight row or none; only they have scores.
+    bound = lookups.capacity_rows * (lookups.freight_rows + 1)
+    ranks = dense_rank_values(scored, "risk_score", "risk_rank", ascending=False, nulls_last=True)
+    known = scored.join(lookups.known_plants, "plant_code", "left_semi")
+    known = null_safe_join(known, broadcast_within(ranks, bound, lookups.max_rows), ["risk_score"])
+    facts = known_fact_rows(enriched.select("order_id", "carrier", *pairs), lookups).where(F.col("order_id").isNotNull())
+    ranked = null_safe_join(facts, broadcast_within(known, bound, lookups.max_rows), pairs)
     return ranked.select(
         "order_id",
         "utilization_pct",

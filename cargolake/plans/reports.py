@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargolake.functions.scalar import utilization_tier
+from cargolake.operators.broadcast import broadcast_measured
 from cargolake.operators.ranking import rank_within_groups, sort_key
 from cargolake.operators.running import running_totals
 from cargolake.plans.mart import Lookups
@@ -96,7 +97,7 @@ def product_warehouse_risk(enriched: DataFrame, health: DataFrame) -> DataFrame:
         F.col("plant_id").alias("plant_code"), "report_date", "daily_order_count", "utilization_pct"
     )
     joined = enriched.select("order_id", "product_id", "plant_code", "unit_storage_cost").join(
-        figures, "plant_code", "inner"
+        broadcast_measured(figures), "plant_code", "inner"
     )
     ranked = rank_within_groups(
         joined, ["product_id"], "utilization_pct", "risk_rank", ascending=False, nulls_last=True

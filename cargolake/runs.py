@@ -188,8 +188,16 @@ def carrier_performance_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return open_mart(spark, folder).performance_fanout
 
 
+# What the routing priority needs of the enriched orders.
+PRIORITY_COLUMNS = ["order_id", "plant_code", "carrier", "tpt_day_cnt", "daily_capacity", "unit_storage_cost"]
+
+
 def order_routing_priority(spark: SparkSession, folder: str) -> DataFrame:
-    return open_mart(spark, folder).priority
+    """Risk score and rank of every fact order; the orders are read and deduplicated once."""
+    m = open_mart(spark, folder)
+    checkpoint_root(spark)
+    enriched = m.enriched.select(*PRIORITY_COLUMNS).checkpoint(eager=True)
+    return mart.order_routing_priority(enriched, mart.warehouse_health(enriched), m.lookups)
 
 
 # ---------------------------------------------------------------- reports
@@ -237,7 +245,7 @@ def orders_per_port(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_warehouse_risk(spark: SparkSession, folder: str) -> DataFrame:
-    m = open_mart(spark, folder)
+    m = open_mart(spark, folder, materialize=True)
     return reports.product_warehouse_risk(m.enriched, m.health)
 
 

@@ -4,8 +4,8 @@ The star tables live in one schema and the analytic tables in another.
 Creation is idempotent (``IF NOT EXISTS``); publishing replaces each table's
 rows by column name, so publishing the same mart again leaves the same
 tables.  Money and percentages are decimals with the serving scales but room
-for large values; a value a decimal cannot hold (NaN, infinity) is published
-as null.
+for large values.  Weights stay doubles, as they can be NaN.  A value that a column
+cannot hold fails the publish instead of turning into null.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cargolake.schemas import STAR_TABLES
 
@@ -25,7 +26,7 @@ CATALOG_COLUMNS = {
     "bridge_products_per_plant": "plant_id STRING, product_id BIGINT",
     "fact_orders": (
         "order_id BIGINT, product_id BIGINT, plant_id STRING, carrier_id STRING, destination_port STRING, "
-        "unit_quantity INT, unit_weight DECIMAL(18,2), order_date DATE, estimated_transit_days INT, "
+        "unit_quantity INT, unit_weight DOUBLE, order_date DATE, estimated_transit_days INT, "
         "estimated_delivery_date DATE"
     ),
     "warehouse_health": (
@@ -60,9 +61,14 @@ def create_catalog_tables(
 
 
 def _typed(spark: SparkSession, df: DataFrame, qualified: str) -> DataFrame:
-    """``df`` with each column try-cast to the published table's type, by name."""
-    target = spark.table(qualified).schema
-    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in target.fields])
+    """``df`` with each column cast to the published table's type, by name."""
+
+    def fitting(field: T.StructField):
+        value = F.col(field.name).try_cast(field.dataType)
+        lost = F.concat(F.lit(f"{qualified}.{field.name} cannot hold "), F.col(field.name).cast("string"))
+        return F.when(value.isNotNull() | F.col(field.name).isNull(), value).otherwise(F.raise_error(lost).cast(field.dataType))
+
+    return df.select(*[fitting(field).alias(field.name) for field in spark.table(qualified).schema.fields])
 
 
 def publish_catalog_tables(

@@ -67,3 +67,21 @@ def test_results_do_not_depend_on_partition_count(spark, sf, name):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert sorted(map(repr, results[0])) == sorted(map(repr, results[1]))
+
+
+def test_orders_are_read_once_for_the_routing_priority(spark, sf):
+    # The priorities start from checkpointed orders, which one scan builds.
+    assert "order_list.parquet" not in _plan(runs.order_routing_priority(spark, sf), "extended")
+    assert _plan(runs.open_mart(spark, sf).enriched).count("order_list.parquet") == 1
+
+
+@pytest.mark.parametrize("name", ["order_routing_priority", "running_order_totals", "product_warehouse_risk"])
+def test_order_rows_reach_small_tables_without_a_shuffle(spark, sf, name):
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(getattr(runs, name)(spark, sf))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan

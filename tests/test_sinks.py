@@ -52,6 +52,15 @@ def test_curated_sink_counts_equal_queries_and_rerun_replaces(spark, sf):
     assert first == _counts(runs.curated_parquet_sink(spark, sf))
 
 
+def test_published_weights_keep_nan(spark, root):
+    folder = os.path.join(root, "odd")
+    nan = runs.fact_orders(spark, folder).where("isnan(unit_weight)").count()
+    runs.publish_catalog_tables(spark, folder)
+    published = spark.table("star.fact_orders")
+    assert nan > 0 and published.where("isnan(unit_weight)").count() == nan
+    assert published.where("unit_weight IS NULL").count() == 0
+
+
 def test_publish_catalog_tables_is_repeatable(spark, sf):
     first = _counts(runs.publish_catalog_tables(spark, sf))
     assert first["order_routing_priority"] == runs.order_routing_priority(spark, sf).count()

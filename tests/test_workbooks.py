@@ -5,11 +5,13 @@ from __future__ import annotations
 import io
 import os
 import re
+import tracemalloc
 import zipfile
 from collections import Counter
 
 from cargolake import runs
-from cargolake.sources.workbooks import SHEET_CSV_OPTIONS, table_name, workbook_to_raw_zone
+from cargolake.sources.csv_feeds import read_csv_feed
+from cargolake.sources.workbooks import SHEET_CSV_OPTIONS, table_name, workbook_rows, workbook_to_raw_zone
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 OFFICE = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -57,6 +59,35 @@ def test_values_survive_and_broken_files_are_set_aside(spark, scratch):
     assert workbook_to_raw_zone(uploads.limit(0), f"{scratch}/none").count() == 0
 
 
+def test_tables_below_the_first_row_and_cells_without_references(spark, scratch):
+    plain = '<row><c t="inlineStr"><is><t>P1</t></is></c><c/><c t="inlineStr"><is><t>say ""x""</t></is></c></row>'
+    lower = _workbook('<row r="1"/>' + _texts(3, "Plant Code", "", "Port") + plain, "PlantPorts")
+    upper = _workbook(_texts(1, "Port", "Plant Code") + _texts(2, "a\n&quot;b&quot;,", " P2 "), "PlantPorts")
+    late = _workbook(_texts(1, "Port", "Plant Code") + _texts(2, "lost", "P3") + '<row r="3"><c t="s"><v>5</v></c></row>', "PlantPorts")
+    files = [("lower", lower), ("upper", upper), ("bad text number", late), ("blank", _workbook("", "Notes"))]
+    uploads = spark.createDataFrame(files, "workbook string, content binary")
+    counts = workbook_to_raw_zone(uploads, f"{scratch}/raw").collect()
+    assert [tuple(row) for row in counts] == [("PlantPorts", "plant_ports", 2)]
+    # The raw zone's own reader gives back every character.
+    ports = read_csv_feed(spark, f"{scratch}/raw/plant_ports", "ports").collect()
+    assert {tuple(row) for row in ports} == {("P1", 'say ""x""'), (" P2 ", 'a\n"b",')}
+    unreadable = spark.read.parquet(f"{scratch}/raw/_unreadable").collect()
+    assert {(row.workbook, row.sheet) for row in unreadable} == {("bad text number", None), ("blank", "Notes")}
+
+
+def test_memory_does_not_grow_with_the_sheet():
+    def peak(rows: int) -> int:
+        content = _workbook("".join(_texts(i, f"text {i}", "b", "c") for i in range(1, rows)))
+        tracemalloc.start()
+        count = sum(cells is not None for _, cells in workbook_rows(content))
+        size = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert count == rows - 1
+        return size
+
+    assert peak(60_000) < peak(6_000) + (4 << 20)
+
+
 def test_every_row_of_every_sheet_arrives(spark, root):
     folder = os.path.join(root, "sf0.001")
     expected: Counter[str] = Counter()
