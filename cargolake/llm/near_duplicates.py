@@ -1,13 +1,12 @@
 """Similarity join of documents by the Jaccard similarity of their word runs.
 
 1. Documents with the same words are one text with several copies.
-2. Each text gets a MinHash signature of ``TREES`` bands; texts that share a band
-   become candidates.  The bands are as long as they can be while pairs at the
-   wanted similarity are still found with the target recall.
-3. Candidates that hang together form a group.  Inside a group the similarity of
-   every pair is computed exactly, as a product of incidence matrices, in blocks
-   of bounded size.  Only each text's number of links and a spanning set of links
-   leave the task, never all pairs.
+2. A forest of MinHash signatures links the texts that may be near duplicates (see
+   ``signature_forest``); texts that only share some passages are not linked.
+3. Linked texts form a group.  Inside a group the similarity of every pair is computed
+   exactly, as a product of incidence matrices, in blocks that are bounded in texts and
+   in bytes.  Only each text's number of links and a spanning set of links leave the
+   task, never all pairs.
 """
 
 from __future__ import annotations
@@ -21,63 +20,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargolake.llm.components import connected_components
+from cargolake.llm.signature_forest import candidate_links, signatures
 from cargolake.llm.tables import read_table, text_slices, texts_of, written
-from cargolake.llm.words import mix, shingle_hashes, word_hashes
+from cargolake.llm.words import shingle_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-TREES = 32
-DEEPEST = 10
 RECALL = 0.9999
 BLOCK = 2048  # texts on either side of one exact comparison
+BLOCK_SHINGLES = 4 << 20  # and their shingles, of 8 bytes each
 LOWEST_ID = -(1 << 63)
 
 
-def matched_depth(similarity: float, recall: float, trees: int = TREES) -> int:
-    """The longest prefix that finds a pair of this similarity in some tree with this probability."""
-    depth = DEEPEST
-    while depth > 1 and 1 - (1 - similarity**depth) ** trees < recall:
-        depth -= 1
-    return depth
-
-
-def prefixes(shingles: np.ndarray, runs: np.ndarray, depth: int) -> np.ndarray:
-    """One hash of the signature's prefix for each text and tree; texts must have shingles."""
-    draws = np.random.default_rng(9).integers(1, 1 << 63, (TREES, depth), dtype=np.uint64) | np.uint64(1)
-    starts = np.cumsum(runs) - runs
-    out = np.empty((len(runs), TREES), np.uint64)
-    for tree in range(TREES):
-        path = np.full(len(runs), tree, np.uint64)
-        for factor in draws[tree]:
-            smallest = np.minimum.reduceat((shingles * factor) >> np.uint64(20), starts)
-            path = mix(path * np.uint64(0x9E3779B97F4A7C15) + smallest)
-        out[:, tree] = path
-    return out.view(np.int64)
-
-
 def _word_digests(words: np.ndarray, counts: np.ndarray) -> list[bytes]:
     ends = np.cumsum(counts).tolist()
     return [hashlib.blake2b(words[a:b], digest_size=16).digest() for a, b in zip([0, *ends], ends, strict=False)]
 
 
-def _signed(depth: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
-            words, counts = word_hashes([t.encode() for t in texts_of(rows)])
-            shingles, runs = shingle_hashes(words, counts, SHINGLE_WORDS)
-            full = np.flatnonzero(runs)
-            paths = prefixes(shingles, runs[full], depth) if len(full) else np.empty((0, TREES), np.int64)
-            offsets = np.concatenate([[0], np.cumsum(np.where(runs > 0, TREES, 0))])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    rows.column("doc_id"),
-                    pa.array(_word_digests(words, counts), pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(paths.ravel())),
-                ],
-                ["doc_id", "words", "paths"],
-            )
-
-    return run
+def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digest of the words, number of shingles and signature of every text; no signature without words."""
+    for rows in text_slices(batches):
+        words, counts = word_hashes([t.encode() for t in texts_of(rows)])
+        shingles, runs = shingle_hashes(words, counts, SHINGLE_WORDS)
+        made = iter(signatures(shingles, runs[runs > 0]) if len(shingles) else ())
+        signed = [next(made).tobytes() if n else None for n in runs.tolist()]
+        columns = [pa.array(_word_digests(words, counts), pa.binary()), pa.array(runs, pa.int64()), pa.array(signed, pa.binary())]
+        yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *columns], ["doc_id", "words", "size", "signature"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,23 +132,24 @@ def near_duplicate_classes(
     and empty texts are copies of each other; a null id counts as the smallest
     and names its class null; extra columns are ignored.
     """
-    depth = matched_depth(similarity, recall)
     signed = written(
-        docs.select("doc_id", "text").mapInArrow(_signed(depth), "doc_id long, words binary, paths array<long>"),
-        "signatures",
+        docs.select("doc_id", "text").mapInArrow(_signed, "doc_id long, words binary, size long, signature binary"), "signatures"
     )
     ids = F.coalesce("doc_id", F.lit(LOWEST_ID))
     texts = written(
         signed.groupBy("words").agg(
-            F.min(ids).alias("text_id"), F.count(F.lit(1)).alias("copies"), F.first("paths").alias("paths")
+            F.min(ids).alias("text_id"),
+            F.count(F.lit(1)).alias("copies"),
+            F.first("size").alias("size"),
+            F.first("signature").alias("signature"),
         ),
         "distinct-texts",
     )
-    met = texts.select("text_id", F.explode("paths").alias("path"))
-    hubs = met.groupBy("path").agg(F.min("text_id").alias("hub"), F.count(F.lit(1)).alias("held")).filter("held > 1")
-    groups = connected_components(met.join(hubs, "path").select(F.col("text_id").alias("a"), F.col("hub").alias("b")))
+    links = candidate_links(texts.filter("signature IS NOT NULL").select("text_id", "signature"), similarity, recall)
+    groups = connected_components(links)
     groups = groups.union(groups.select("root", "root").distinct()).toDF("text_id", "group")
-    sizes = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+    parts = F.greatest(F.count(F.lit(1)) / block, F.sum("size") / BLOCK_SHINGLES)
+    sizes = texts.join(groups, "text_id").groupBy("group").agg(F.ceil(parts).cast("int").alias("blocks"))
     members = texts.select("text_id", "words", "copies").join(groups, "text_id").join(sizes, "group")
 
     sets = (
