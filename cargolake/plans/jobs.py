@@ -7,7 +7,8 @@ replace the curated Parquet folders, then load the serving targets: star
 tables insert only new keys, analytic tables append a snapshot with new
 surrogate ids.  Rows the serving types or keys would refuse are set aside in
 a quarantine table (or, with ``on_violation="fail"``, nothing is loaded).
-Finally the loaded fact table is read back for a reconciliation.
+Finally the loaded fact table is read back, held against the run's record
+(``run_record``) and the record is added to the run tables below the serving root.
 
 Reports and dashboard datasets then run on the *written* tables, not on the
 lineage that built them.
@@ -22,7 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargolake.plans import checks, dashboard, mart, reports
+from cargolake.plans import checks, dashboard, mart, reports, run_record
 from cargolake.schemas import ANALYTIC_TABLES, PRIMARY_KEYS, STAR_TABLES, SURROGATE_IDS
 from cargolake.session import new_work_dir
 from cargolake.sinks import files, keyed
@@ -40,6 +41,7 @@ class BatchRun:
     quarantined_rows: int
     loaded_fact_rows: int
     probe_order_present: bool
+    record: DataFrame
 
     def table_counts(self) -> DataFrame:
         """(table_name, row_count) of the nine built tables, read from the curated zone."""
@@ -78,6 +80,11 @@ def quarantine_path(serving_root: str) -> str:
     return f"{serving_root}/_quarantine"
 
 
+def runs_path(serving_root: str) -> str:
+    """The run tables of the loads into ``serving_root``."""
+    return f"{serving_root}/_runs"
+
+
 def write_typed(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
     """Write the rows that fit the serving types, in those types, one folder per table."""
     typed = {name: checks.typed_rows(df, name) for name, df in tables.items()}
@@ -135,12 +142,17 @@ def run_batch(
     fact_rows, present = loaded.agg(
         F.count(F.lit(1)), F.count_if(F.col("order_id") == F.lit(probe)) > 0
     ).first()
+    name = run_record.write_record(spark, runs_path(serving_root), feed_counts, run_record.file_record(feeds, lookups))
+    record = run_record.read_record(spark, runs_path(serving_root), name)
+    expected = record.agg(F.coalesce(F.sum("loaded"), F.lit(0))).first()[0]
+    run_record.check_facts(tables["fact_orders"], loaded, spark.read.parquet(quarantine_path(serving_root)), expected)
     return BatchRun(
         feed_counts=feed_counts,
         tables={"enriched_orders": enriched, **tables},
         quarantined_rows=set_aside,
         loaded_fact_rows=fact_rows,
         probe_order_present=bool(present),
+        record=record,
     )
 
 

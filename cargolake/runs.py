@@ -476,6 +476,11 @@ def batch_elt(spark: SparkSession, folder: str) -> DataFrame:
     return _batch(spark, folder)[0].table_counts()
 
 
+def run_record(spark: SparkSession, folder: str) -> DataFrame:
+    """What a batch run into an empty serving store did with every line of every order file."""
+    return _batch(spark, folder)[0].record
+
+
 def report_run(spark: SparkSession, folder: str) -> DataFrame:
     run, feeds = _batch(spark, folder)
     return jobs.report_counts(run, mart.Lookups.of(feeds))

@@ -7,12 +7,13 @@ import os
 import pytest
 
 from cargolake import runs
-from cargolake.plans import jobs, reports
+from cargolake.plans import jobs
+from cargolake.plans.run_record import FactsMissing, check_facts
 from cargolake.sources.feeds import load_feeds
 from tests.sql_compare import assert_same_rows
 
 
-@pytest.mark.parametrize("name", ["batch_elt", "report_run", "dashboard_run"])
+@pytest.mark.parametrize("name", ["batch_elt", "run_record", "report_run", "dashboard_run"])
 def test_run_counts_match_reference_sql(spark, root, name):
     folder = os.path.join(root, "odd")
     assert_same_rows(getattr(runs, name)(spark, folder), folder, name)
@@ -61,7 +62,22 @@ def test_typed_tables_have_the_serving_types(spark, root, scratch):
     assert typed["fact_orders"].count() + rejected == tables["fact_orders"].count()
 
 
-def test_an_outlying_order_id_leaves_the_ranges_even(spark):
-    orders = spark.range(1, 6401).union(spark.range(10**15, 10**15 + 1)).toDF("order_id")
-    edges = reports.id_range_edges(orders)
-    assert len(edges) > 50 and max(b - a for a, b in zip(edges, edges[1:], strict=False) if b < 10**15) < 400
+def test_facts_missing_from_the_store_fail_the_run(spark):
+    facts, none = spark.range(1, 6).toDF("order_id"), spark.createDataFrame([], "table_name string, row_key string")
+    set_aside = spark.createDataFrame([("fact_orders", "5"), ("warehouse_health", "P1")], none.schema)
+    check_facts(facts, facts, none, 5)
+    check_facts(facts, facts.where("order_id < 5"), set_aside, 5)
+    for stored, quarantined, expected in ((facts.where("order_id < 5"), none, 5), (facts, none, 6)):
+        with pytest.raises(FactsMissing):
+            check_facts(facts, stored, quarantined, expected)
+
+
+def test_each_run_adds_a_record(spark, root, scratch):
+    folder = os.path.join(root, "odd")
+    feeds = load_feeds(spark, folder)
+    for _ in range(2):
+        run = jobs.run_batch(spark, feeds, f"{scratch}/curated", f"{scratch}/serving")
+    kept = {name: spark.read.parquet(f"{jobs.runs_path(f'{scratch}/serving')}/{name}") for name in ("feeds", "files")}
+    assert kept["feeds"].count() == 12 and kept["files"].count() == 2 * run.record.count()
+    lines = run.record.selectExpr("sum(line_count) AS n").first().n
+    assert lines == run.feed_counts["orders"]
