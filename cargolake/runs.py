@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cargolake.plans import checks, dashboard, history, jobs, mart, reports
+from cargolake.plans import checks, dashboard, forecast, history, jobs, mart, reports
 from cargolake.schemas import FEED_TABLES, PRIMARY_KEYS, STAR_TABLES, SURROGATE_IDS
 from cargolake.session import checkpoint_root, new_work_dir
 from cargolake.sinks import catalog, files, keyed
@@ -30,6 +30,9 @@ REPORT_DATE = dt.date(2026, 7, 1)
 # Order files that landed before this moment belong to the first serving load.
 FIRST_LOAD_END = "2026-01-01T00:00:00Z"
 
+# First day of the load forecast.
+FORECAST_START = dt.date(2026, 6, 3)
+
 
 class Mart:
     """Lazily built mart tables over one set of feeds, each built once.
@@ -423,6 +426,17 @@ def order_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.order_history(read_feed(spark, folder, "orders"))
 
 
+def health_snapshot_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse health as it stood at the end of every date on which orders landed."""
+    feeds = load_feeds(spark, folder)
+    return history.health_snapshots(feeds.orders, mart.Lookups.of(feeds))
+
+
+def warehouse_load_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected orders and utilisation per warehouse for the four weeks from the forecast's first day."""
+    return forecast.warehouse_load_forecast(open_mart(spark, folder).enriched, FORECAST_START)
+
+
 def serving_drift(spark: SparkSession, folder: str) -> DataFrame:
     """What an insert-only serving table, filled in two loads, holds differently from the current facts."""
     current = open_mart(spark, folder, materialize=True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from cargolake import runs
 from cargolake.plans.history import serving_drift
 from tests.sql_compare import assert_same_rows
@@ -36,3 +38,14 @@ def test_only_orders_of_the_first_load_can_drift(spark, folder):
     assert drift.count() > 0
     assert drift.join(first, "order_id", "left_anti").count() == 0
     assert set(drift.columns) == {"order_id", "drift", "changed_columns"}
+
+
+def test_health_snapshots_match_a_rebuild_for_every_date(spark, folder):
+    assert_same_rows(runs.health_snapshot_backfill(spark, folder), folder, "health_snapshot_backfill")
+
+
+def test_last_health_snapshot_is_the_current_health(spark, folder):
+    snapshots = runs.health_snapshot_backfill(spark, folder)
+    last = snapshots.where(F.col("report_date") == snapshots.agg(F.max("report_date")).first()[0]).drop("report_date")
+    now = runs.warehouse_health(spark, folder).select(last.columns)
+    assert last.exceptAll(now).count() == now.exceptAll(last).count() == 0
