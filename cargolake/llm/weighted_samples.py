@@ -1,0 +1,80 @@
+"""Consistent weighted sampling of weighted terms.
+
+For each sample, every term draws two gamma variables and a uniform one from its own
+hash.  They cut the scale of weights into steps of random size; the term's value
+depends only on the step that its weight reaches.  The term with the lowest value is
+the sample, together with its step.  Two texts thus draw the same sample with the
+probability of their generalised Jaccard similarity (sum of minimum weights over sum
+of maximum weights).
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+SAMPLES = 128
+
+# Terms handled at a time, so that the work stays in the processor's cache.
+BLOCK = 1 << 14
+
+_SEEDS = np.random.default_rng(1).integers(1 << 63, size=SAMPLES, dtype=np.uint64)
+_FACTORS = [np.uint64(f) for f in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
+_HALF = np.uint64(32)
+_LOW = np.uint64(0xFFFFFFFF)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Values whose 64 bits all depend on all bits of the given ones."""
+    for factor in _FACTORS:
+        values = (values ^ (values >> _HALF)) * factor
+    return values ^ (values >> _HALF)
+
+
+def _uniform(bits: np.ndarray) -> np.ndarray:
+    """32 bits as a number between 0 and 1, both excluded."""
+    return (bits + 0.5) * 2.0**-32
+
+
+def _values(terms: np.ndarray, heavy: np.ndarray, log_weights: np.ndarray, seed: np.uint64) -> np.ndarray:
+    """Each term's value in one sample (upper half) with the identity of its step (lower half).
+
+    With e1 and e2 exponential, e1 + e2 is the gamma variable that sets the size of the
+    steps, and e1 / (e1 + e2) the uniform one that shifts them.
+    """
+    first = _mixed(terms ^ seed)
+    second = _mixed(first)
+    u2 = _uniform(first & _LOW)
+    value = -np.log(_uniform(second >> _HALF) * _uniform(second & _LOW)) * u2
+    identity = terms & _LOW
+    if len(heavy):  # a weight of one always reaches step 0
+        e1, e2 = -np.log(_uniform(first[heavy] >> _HALF)), -np.log(u2[heavy])
+        step = np.floor((log_weights + e1) / (e1 + e2))
+        value[heavy] *= np.exp(-(e1 + e2) * step)
+        identity[heavy] = (terms[heavy] + step.astype(np.uint64)) & _LOW
+    return (value.astype(np.float32).view(np.uint32).astype(np.uint64) << _HALF) | identity
+
+
+def weighted_samples(terms: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The samples of several texts, one row of ``SAMPLES`` numbers below 2**20 for each.
+
+    ``terms`` holds the texts' term hashes one text after the other, sorted within each;
+    a term's weight is how often it is there.  Text i has those from ``offsets[i]`` to
+    ``offsets[i + 1]``; a text without terms gets zeros.
+    """
+    best = np.full((len(offsets) - 1, SAMPLES), np.iinfo(np.uint64).max, np.uint64)
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    new = np.ones(len(terms), bool)
+    new[1:] = (terms[1:] != terms[:-1]) | (owner[1:] != owner[:-1])
+    at = np.flatnonzero(new)
+    weights = np.diff(np.append(at, len(terms)))
+    distinct, owner = terms[at].view(np.uint64), owner[at]
+    for start in range(0, len(distinct), BLOCK):
+        part = slice(start, start + BLOCK)
+        heavy = np.flatnonzero(weights[part] > 1)
+        log_weights = np.log(weights[part][heavy])
+        texts, begins = np.unique(owner[part], return_index=True)
+        for sample, seed in enumerate(_SEEDS):
+            lowest = np.minimum.reduceat(_values(distinct[part], heavy, log_weights, seed), begins)
+            best[texts, sample] = np.minimum(best[texts, sample], lowest)
+    best[np.diff(offsets) == 0] = 0
+    return (best & np.uint64(0xFFFFF)).astype(np.int32)

@@ -1,9 +1,13 @@
 """Likeness of fingerprints against the exact similarity, on texts made up for the tests."""
 
+import hashlib
 import random
 from collections import Counter
 
+import numpy as np
+
 from cargolake.llm.fingerprints import document_fingerprints
+from cargolake.llm.weighted_samples import weighted_samples
 
 
 def terms(text):
@@ -40,3 +44,31 @@ def test_likeness_follows_heavy_repeats(spark):
 def test_equal_short_and_missing_texts(spark):
     docs = spark.createDataFrame([(1, "one two"), (2, "one two"), (3, None), (4, "")], "doc_id long, text string")
     assert [r.near_next for r in document_fingerprints(docs).orderBy("doc_id").collect()] == [1.0, 0.0, 1.0, 0.0]
+
+
+def test_edited_texts_and_odd_rows(spark):
+    texts = ["", None, "añb", "日本 x y", "x" * 1001, "x" * 1001, "one  two\nthree", "w " * 200_000]
+    docs = spark.createDataFrame([(i, t, "clash", 0) for i, t in enumerate(texts)], "doc_id long, text string, own string, block int")
+    rows = {r.doc_id: r for r in document_fingerprints(docs, blocks=3).collect()}
+    for i, text in enumerate(texts):
+        text, following = text or "", texts[(i + 1) % len(texts)] or ""
+        edited = text[: len(text) - len(text) // 2] + following[: len(text) // 2]
+        assert (rows[i].n_chars, rows[i].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+    assert rows[4].fingerprint == rows[5].fingerprint != rows[6].fingerprint
+    assert document_fingerprints(docs.limit(0)).count() == 0
+    twice = spark.createDataFrame([(None, "a b"), (None, "a b"), (3, "c")], "doc_id long, text string")
+    assert sorted(r.near_next for r in document_fingerprints(twice).collect()) == [0.0, 0.0, 1.0]
+
+
+def test_samples_agree_as_often_as_weights_overlap():
+    rng = np.random.default_rng(2)
+    errors = []
+    for _ in range(300):
+        terms = np.sort(rng.integers(-(1 << 63), 1 << 63, 40))
+        weights = rng.integers(0, rng.integers(2, 60), (2, 40))
+        weights[:, 0] += 1
+        both = np.concatenate([np.repeat(terms, w) for w in weights])
+        one, other = weighted_samples(both, np.array([0, weights[0].sum(), weights.sum()]))
+        errors.append((one == other).mean() - weights.min(0).sum() / weights.max(0).sum())
+    # The standard error of the mean over 300 pairs is below 0.003.
+    assert abs(np.mean(errors)) < 0.01 and np.max(np.abs(errors)) < 0.2
