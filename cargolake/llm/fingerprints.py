@@ -1,30 +1,33 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text's terms are its runs of five words, weighted by how often they occur.  Each
-text keeps 128 samples of them (``weighted_samples.py``), and two texts agree on a
-sample with the probability of their generalised Jaccard similarity.
-
-Spark splits the texts, hashes their terms and compares the fingerprints; only the
-sampling itself runs in Python, on the hashes, many texts at a time.
+A text's terms are its runs of five words, weighted by how often they occur.
+The weights are whole numbers, so a term of weight w stands for w numbered
+copies, and each copy has a hash of its own.  The copies are dealt over
+``SLOTS`` slots by hash, and each slot keeps its smallest one as a sample.  A
+heavy term thus spreads over many slots, and every slot samples the whole
+weight of the text.  Two texts agree on a slot that either fills with the
+probability of their generalised Jaccard similarity (sum of minimum weights over
+sum of maximum weights), at the cost of one hash for each word of a text.
+
+Everything here is DataFrame expressions; no Python runs on the executors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cargolake.llm.tables import read_table
-from cargolake.llm.weighted_samples import SAMPLES, weighted_samples
 
 SHINGLE_WORDS = 5
+SLOTS = 128  # 7 bits of a sample
 LOWEST_ID = -(1 << 63)
 
+# A sample is one long: slot (7 bits), then the rest of the copy's hash (56 bits).
+_SLOT_SHIFT = 56
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and use it several times inside ``body``."""
@@ -42,29 +45,48 @@ def _terms(text: Column) -> Column:
     return F.sort_array(_let(F.split(text, r"\s+"), shingles))
 
 
-@F.arrow_udf(T.ArrayType(T.IntegerType()))
-def _samples(terms: pa.Array) -> pa.Array:
-    """Weighted samples of each text's sorted term hashes; a missing list counts as empty."""
-    sizes = pc.fill_null(pc.list_value_length(terms), 0).to_numpy()
-    offsets = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-    found = weighted_samples(terms.flatten().to_numpy(), offsets)
-    places = np.arange(len(found) + 1, dtype=np.int32) * SAMPLES
-    return pa.ListArray.from_arrays(pa.array(places), pa.array(found.ravel()))
+def signature(text: Column) -> Column:
+    """A text's samples, one long for each slot that has terms, in slot order."""
+
+    def copies(terms: Column) -> Column:
+        first = F.array_compact(
+            F.transform(
+                terms,
+                lambda term, i: F.when((i == 0) | (term != F.get(terms, i - 1)), i),
+            )
+        )
+        return _let(
+            first,
+            lambda starts: F.flatten(
+                F.transform(
+                    starts,
+                    lambda start, i: F.transform(
+                        F.sequence(F.lit(0), F.coalesce(F.get(starts, i + 1), F.size(terms)) - start - 1),
+                        lambda copy: F.shiftrightunsigned(F.xxhash64(F.get(terms, start), copy), 1),
+                    ),
+                )
+            ),
+        )
 
+    def smallest(samples: Column) -> Column:
+        slot = lambda sample: F.shiftright(sample, _SLOT_SHIFT)
+        return F.filter(
+            samples, lambda sample, i: (i == 0) | (slot(sample) != slot(F.get(samples, i - 1)))
+        )
 
-def signature(text: Column) -> Column:
-    """A text's ``SAMPLES`` samples, as numbers of 20 bits."""
-    return _samples(_terms(text))
+    return _let(F.sort_array(_let(_terms(text), copies)), smallest)
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Share of samples on which two signatures agree."""
-    return F.size(F.filter(one, lambda sample, i: sample == F.get(other, i))) / SAMPLES
+    """Share of agreeing samples among the slots that either signature fills."""
+    slots = lambda samples: F.transform(samples, lambda s: F.shiftright(s, _SLOT_SHIFT))
+    return F.size(F.array_intersect(one, other)) / F.size(F.array_union(slots(one), slots(other)))
 
 
 def as_text(samples: Column) -> Column:
-    """Five hexadecimal digits for each sample."""
-    return F.lower(F.array_join(F.transform(samples, lambda s: F.lpad(F.hex(s), 5, "0")), ""))
+    """Five hexadecimal digits for each sample: its slot and 13 bits of its hash."""
+    digits = lambda s: F.shiftleft(F.shiftright(s, _SLOT_SHIFT), 13) + s.bitwiseAND(F.lit((1 << 13) - 1))
+    return F.lower(F.array_join(F.transform(samples, lambda s: F.lpad(F.hex(digits(s)), 5, "0")), ""))
 
 
 def _with_next(docs: DataFrame, blocks: int) -> tuple[DataFrame, Window]:

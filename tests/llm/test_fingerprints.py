@@ -4,10 +4,7 @@ import hashlib
 import random
 from collections import Counter
 
-import numpy as np
-
 from cargolake.llm.fingerprints import document_fingerprints
-from cargolake.llm.weighted_samples import weighted_samples
 
 
 def terms(text):
@@ -58,17 +55,3 @@ def test_edited_texts_and_odd_rows(spark):
     assert document_fingerprints(docs.limit(0)).count() == 0
     twice = spark.createDataFrame([(None, "a b"), (None, "a b"), (3, "c")], "doc_id long, text string")
     assert sorted(r.near_next for r in document_fingerprints(twice).collect()) == [0.0, 0.0, 1.0]
-
-
-def test_samples_agree_as_often_as_weights_overlap():
-    rng = np.random.default_rng(2)
-    errors = []
-    for _ in range(300):
-        terms = np.sort(rng.integers(-(1 << 63), 1 << 63, 40))
-        weights = rng.integers(0, rng.integers(2, 60), (2, 40))
-        weights[:, 0] += 1
-        both = np.concatenate([np.repeat(terms, w) for w in weights])
-        one, other = weighted_samples(both, np.array([0, weights[0].sum(), weights.sum()]))
-        errors.append((one == other).mean() - weights.min(0).sum() / weights.max(0).sum())
-    # The standard error of the mean over 300 pairs is below 0.003.
-    assert abs(np.mean(errors)) < 0.01 and np.max(np.abs(errors)) < 0.2
