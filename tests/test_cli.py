@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import os
 
+from cargolake import runs
 from cargolake.__main__ import job_names, main
+from cargolake.schemas import FEED_TABLES
+from cargolake.sources.csv_feeds import CSV_TEXT_OPTIONS
+from cargolake.sources.feeds import load_feeds
 
 
 def test_job_names_cover_the_main_jobs():
@@ -19,3 +23,14 @@ def test_runs_a_job_into_parquet(spark, root, scratch):
     assert main(["kpi_summary", os.path.join(root, "odd"), "--out", out]) == 0
     rows = spark.read.parquet(out).collect()
     assert len(rows) == 1 and rows[0].at_risk_orders > 0
+
+
+def test_runs_a_job_on_csv_feeds(spark, root, scratch):
+    folder = os.path.join(root, "odd")
+    for feed, rows in load_feeds(spark, folder).as_dict().items():
+        rows.write.options(**CSV_TEXT_OPTIONS).option("header", True).csv(f"{scratch}/raw/{FEED_TABLES[feed]}")
+    out = os.path.join(scratch, "counts")
+    assert main(["orders_per_port", f"{scratch}/raw", "--from-csv", "--out", out]) == 0
+    found, expected = spark.read.parquet(out), runs.orders_per_port(spark, folder)
+    assert found.count() > 0
+    assert found.exceptAll(expected).count() == expected.exceptAll(found).count() == 0
