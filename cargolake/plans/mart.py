@@ -10,13 +10,14 @@ per-order deduplication) and never multiplied by lookup rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargolake.functions.scalar import report_date_col, risk_score, utilization_pct
 from cargolake.operators.broadcast import BROADCAST_ROW_LIMIT, broadcast_within, row_counts
-from cargolake.operators.ranking import dense_rank_values, first_per_key, null_safe_join, sort_key, with_dense_rank
+from cargolake.operators.ranking import dense_rank_values, first_per_key, null_safe_join, sort_key
 from cargolake.schemas import ENRICHED_COLUMNS
 from cargolake.sources.feeds import Feeds
 
@@ -37,6 +38,9 @@ ORDER_PICK_COLUMNS = [
     "source_file",
 ]
 
+# The order columns that the mart tables, the reports and the dashboard are made of.
+MART_ORDER_COLUMNS = ["order_date", "carrier", "product_id", "plant_code", "destination_port", "unit_quantity", "weight"]
+
 
 # ---------------------------------------------------------------- lookups
 
@@ -115,9 +119,16 @@ class Lookups:
 # ---------------------------------------------------------------- enriched orders
 
 
-def pick_order_rows(orders: DataFrame) -> DataFrame:
-    """The one row kept per order id (all null ids together count as one order)."""
-    return first_per_key(orders, ["order_id"], [sort_key(c) for c in ORDER_PICK_COLUMNS])
+def pick_order_rows(orders: DataFrame, columns: Sequence[str] = ORDER_PICK_COLUMNS) -> DataFrame:
+    """The one row kept per order id (all null ids together count as one order), with at least ``columns``.
+
+    Columns after the last of these in the tie-break order are left out: they only
+    decide between rows that agree in everything that is kept.  Rows are dealt by order
+    id before they are sorted, so no task sorts the rows of a whole input file.
+    """
+    order = ORDER_PICK_COLUMNS[: 1 + max(ORDER_PICK_COLUMNS.index(c) for c in columns)]
+    dealt = orders.select("order_id", *order).repartition("order_id")
+    return first_per_key(dealt, ["order_id"], [sort_key(c) for c in order])
 
 
 def enrich(picked: DataFrame, lookups: Lookups) -> DataFrame:
@@ -125,23 +136,27 @@ def enrich(picked: DataFrame, lookups: Lookups) -> DataFrame:
     valid = picked.where(F.col("unit_quantity") > 0).withColumn(
         "weight", F.coalesce(F.col("weight"), F.lit(0.0))
     )
+    columns = [c for c in ENRICHED_COLUMNS if c in picked.columns or c not in ORDER_PICK_COLUMNS]
     joined = valid.join(lookups.lanes, ["carrier", "origin_port", "destination_port"], "left").join(
         lookups.plants, "plant_code", "left"
     )
     return joined.withColumn(
         "estimated_delivery_date", F.date_add(F.col("order_date"), F.col("tpt_day_cnt"))
-    ).select(*ENRICHED_COLUMNS)
+    ).select(*columns)
 
 
-def enriched_orders(feeds: Feeds, lookups: Lookups | None = None) -> DataFrame:
+def enriched_orders(
+    feeds: Feeds, lookups: Lookups | None = None, columns: Sequence[str] = ORDER_PICK_COLUMNS
+) -> DataFrame:
     """One validated order per order id with its lane, warehouse figures and delivery date.
 
     The earliest row of each order wins (ties broken on the other columns);
     the order is dropped unless that row's quantity is above zero.  A missing
     weight becomes 0.0 (NaN stays).  The products catalogue removes nothing,
-    so it is not joined.
+    so it is not joined.  With ``columns``, order columns that neither these nor the
+    choice between them need are left out.
     """
-    return enrich(pick_order_rows(feeds.orders), lookups or Lookups.of(feeds))
+    return enrich(pick_order_rows(feeds.orders, columns), lookups or Lookups.of(feeds))
 
 
 # ---------------------------------------------------------------- star schema
@@ -252,15 +267,13 @@ def carrier_performance(enriched: DataFrame, lookups: Lookups, nulls_last: bool
     ranks first unless ``nulls_last``.
     """
     per_port = (
-        enriched.groupBy(F.col("carrier").alias("carrier_id"), "destination_port")
+        enriched.join(lookups.rated_carriers, "carrier", "left_semi")
+        .groupBy(F.col("carrier").alias("carrier_id"), "destination_port")
         .agg(F.avg("tpt_day_cnt").alias("avg_transit_days"), F.count("order_id").alias("order_count"))
-        .join(
-            lookups.rated_carriers.withColumnRenamed("carrier", "carrier_id"),
-            "carrier_id",
-            "left_semi",
-        )
     )
-    ranked = with_dense_rank(per_port, "avg_transit_days", "rank_by_speed", ascending=True, nulls_last=nulls_last)
+    # One row per carrier and port, so they are ranked where they meet, and the orders are read once.
+    by_speed = Window.orderBy(sort_key("avg_transit_days", nulls_last=nulls_last))
+    ranked = per_port.withColumn("rank_by_speed", F.dense_rank().over(by_speed).cast("int"))
     return ranked.select("carrier_id", "destination_port", "avg_transit_days", "order_count", "rank_by_speed")
 
 

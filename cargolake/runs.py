@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cargolake.operators.computed import computed_once
 from cargolake.plans import checks, dashboard, forecast, history, jobs, mart, reports
 from cargolake.schemas import FEED_TABLES, PRIMARY_KEYS, STAR_TABLES, SURROGATE_IDS
-from cargolake.session import checkpoint_root, new_work_dir
+from cargolake.session import new_work_dir
 from cargolake.sinks import catalog, files, keyed
 from cargolake.sources import notices, workbooks
 from cargolake.sources.feeds import Feeds, load_feeds, read_feed, read_table
@@ -37,10 +38,10 @@ FORECAST_START = dt.date(2026, 6, 3)
 class Mart:
     """Lazily built mart tables over one set of feeds, each built once.
 
-    With ``materialize`` the enriched orders are checkpointed (written once
-    to the shared checkpoint folder) the first time they are needed, so a
-    job that derives several tables, or runs several actions, deduplicates
-    the orders only once.
+    With ``materialize`` the enriched orders are written once to the shared
+    work folder the first time they are needed, so a job that derives several
+    tables, or runs several actions, deduplicates the orders only once.  They
+    have the order columns that the mart uses; ``enriched_orders`` has them all.
     """
 
     def __init__(self, feeds: Feeds, report_date: dt.date | None = REPORT_DATE, materialize: bool = False):
@@ -72,11 +73,8 @@ class Mart:
         return self._get("enriched", self._build_enriched)
 
     def _build_enriched(self) -> DataFrame:
-        enriched = mart.enriched_orders(self.feeds, self.lookups)
-        if self.materialize:
-            checkpoint_root(enriched.sparkSession)
-            enriched = enriched.checkpoint(eager=True)
-        return enriched
+        enriched = mart.enriched_orders(self.feeds, self.lookups, mart.MART_ORDER_COLUMNS)
+        return computed_once(enriched) if self.materialize else enriched
 
     @property
     def dim_warehouses(self) -> DataFrame:
@@ -152,7 +150,7 @@ def open_mart(
 
 
 def enriched_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return open_mart(spark, folder).enriched
+    return mart.enriched_orders(load_feeds(spark, folder))
 
 
 def dim_warehouses(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,8 +196,7 @@ PRIORITY_COLUMNS = ["order_id", "plant_code", "carrier", "tpt_day_cnt", "daily_c
 def order_routing_priority(spark: SparkSession, folder: str) -> DataFrame:
     """Risk score and rank of every fact order; the orders are read and deduplicated once."""
     m = open_mart(spark, folder)
-    checkpoint_root(spark)
-    enriched = m.enriched.select(*PRIORITY_COLUMNS).checkpoint(eager=True)
+    enriched = computed_once(m.enriched.select(*PRIORITY_COLUMNS))
     return mart.order_routing_priority(enriched, mart.warehouse_health(enriched), m.lookups)
 
 
@@ -219,11 +216,11 @@ def orders_per_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def carrier_rank_per_port(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.carrier_rank_per_port(open_mart(spark, folder).performance)
+    return reports.carrier_rank_per_port(computed_once(open_mart(spark, folder).performance))
 
 
 def carrier_rank_per_port_fanout(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.carrier_rank_per_port(open_mart(spark, folder).performance_fanout)
+    return reports.carrier_rank_per_port(computed_once(open_mart(spark, folder).performance_fanout))
 
 
 def overflow_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -441,7 +438,7 @@ def serving_drift(spark: SparkSession, folder: str) -> DataFrame:
     """What an insert-only serving table, filled in two loads, holds differently from the current facts."""
     current = open_mart(spark, folder, materialize=True)
     landed_first = current.feeds.orders.where(F.col("landed_at") < F.lit(FIRST_LOAD_END).cast("timestamp"))
-    first = mart.enriched_orders(replace(current.feeds, orders=landed_first), current.lookups)
+    first = mart.enriched_orders(replace(current.feeds, orders=landed_first), current.lookups, mart.MART_ORDER_COLUMNS)
     target = f"{new_work_dir(spark, 'fact-target')}/fact_orders"
     for facts in (mart.fact_orders_from(first, current.lookups), current.fact):
         keyed.insert_if_absent(spark, facts, target, ["order_id"])
