@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cargolake.operators.computed import computed_once
+
 # Days before the forecast that are learned from, and the age at which a day counts half.
 HISTORY_DAYS = 364
 HALF_LIFE_DAYS = 56
@@ -26,7 +28,8 @@ def warehouse_load_forecast(enriched: DataFrame, first_day: dt.date, days: int =
     """
     start = F.lit(first_day)
     history_start = F.date_sub(start, HISTORY_DAYS)
-    daily = (
+    # A row per warehouse and day; several steps below read them.
+    daily = computed_once(
         enriched.where(F.col("plant_code").isNotNull() & (F.col("order_date") < start))
         .groupBy("plant_code", "order_date")
         .agg(F.count(F.lit(1)).alias("orders"), F.min("daily_capacity").alias("daily_capacity"))
