@@ -30,13 +30,16 @@ def order_history(orders: DataFrame) -> DataFrame:
     """Every version of each order with the time from and until which it was current.
 
     The current row is the one the enriched orders would pick among the rows
-    landed so far.  Rows of one order and landing time are reduced to their
-    first before the shuffle, so repeated lines cost nothing.
+    landed so far.  Rows are shuffled once, by order, for all steps.  The file that
+    a row comes from only decides between equal versions, so it is left out.
     """
+    compared = [c for c in ORDER_PICK_COLUMNS if c != "source_file"]
     by_landing = (
         orders.where(F.col("order_id").isNotNull())
+        .select("order_id", *compared)
+        .repartition("order_id")
         .groupBy("order_id", "landed_at")
-        .agg(F.min(F.struct(*ORDER_PICK_COLUMNS)).alias("first_row"))
+        .agg(F.min(F.struct(*compared)).alias("first_row"))
     )
     landings = Window.partitionBy("order_id").orderBy("landed_at")
     current = by_landing.select("order_id", "landed_at", F.min("first_row").over(landings).alias("picked")).select(
