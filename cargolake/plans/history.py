@@ -79,8 +79,13 @@ def health_snapshots(orders: DataFrame, lookups: Lookups) -> DataFrame:
     are ever rebuilt.  Dates are UTC dates.
     """
     landed_on = F.date_from_unix_date(F.floor(F.unix_seconds("landed_at") / SECONDS_A_DAY).cast("int"))
-    by_date = orders.groupBy("order_id", landed_on.alias("run_date")).agg(
-        F.min(F.struct(*ORDER_PICK_COLUMNS)).alias("first_row")
+    # Later columns only decide between rows of the same plant and quantity.
+    compared = ORDER_PICK_COLUMNS[: 1 + ORDER_PICK_COLUMNS.index("unit_quantity")]
+    by_date = (
+        orders.select("order_id", landed_on.alias("run_date"), *compared)
+        .repartition("order_id")
+        .groupBy("order_id", "run_date")
+        .agg(F.min(F.struct(*compared)).alias("first_row"))
     )
     dates = Window.partitionBy("order_id").orderBy("run_date")
     # A place is null while the order is invalid; its plant may be null, too.

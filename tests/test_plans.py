@@ -85,3 +85,26 @@ def test_order_rows_reach_small_tables_without_a_shuffle(spark, sf, name):
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_mart_orders_leave_out_columns_that_the_mart_does_not_use(spark, sf):
+    plan = _plan(runs.open_mart(spark, sf).enriched, "formatted")
+    assert "weight" in plan and "source_file" not in plan and "customer" not in plan
+
+
+def test_carrier_speed_is_ranked_with_one_read_of_the_orders(spark, sf):
+    assert _plan(runs.carrier_performance(spark, sf)).count("order_list.parquet") == 1
+    assert "order_list.parquet" not in _plan(runs.carrier_rank_per_port(spark, sf))
+
+
+def test_the_forecast_starts_from_daily_counts(spark, sf):
+    assert "order_list.parquet" not in _plan(runs.warehouse_load_forecast(spark, sf))
+
+
+def test_order_versions_take_one_shuffle(spark, sf):
+    assert _plan(runs.order_history(spark, sf)).count("Exchange hashpartitioning") == 1
+
+
+def test_health_backfill_shuffles_orders_once(spark, sf):
+    plan = _plan(runs.health_snapshot_backfill(spark, sf))
+    assert plan.count("Exchange hashpartitioning(order_id") == 1 and "source_file" not in plan
