@@ -8,7 +8,8 @@ import pytest
 
 from cargolake import runs
 from cargolake.plans import jobs
-from cargolake.plans.run_record import FactsMissing, check_facts
+from cargolake.plans.mart import Lookups
+from cargolake.plans.run_record import FactsMissing, check_facts, file_record
 from cargolake.sources.feeds import load_feeds
 from tests.sql_compare import assert_same_rows
 
@@ -81,3 +82,12 @@ def test_each_run_adds_a_record(spark, root, scratch):
     assert kept["feeds"].count() == 12 and kept["files"].count() == 2 * run.record.count()
     lines = run.record.selectExpr("sum(line_count) AS n").first().n
     assert lines == run.feed_counts["orders"]
+
+
+def test_the_record_is_made_from_the_picked_lines(spark, root):
+    feeds = load_feeds(spark, os.path.join(root, "odd"))
+    picked = feeds.orders.where("order_id IS NOT NULL").limit(1)
+    rows = file_record(feeds.orders, picked, Lookups.of(feeds)).collect()
+    outcomes = ("no_quantity", "unknown_plant", "unknown_carrier", "loaded")
+    assert sum(row[name] for row in rows for name in outcomes) == 1
+    assert sum(row.line_count for row in rows) == feeds.orders.count()
