@@ -56,7 +56,8 @@ def rows_to_insert(
     not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     candidates = incoming.where(not_null)
     if order:
-        candidates = first_per_key(candidates, keys, [sort_key(c) for c in order])
+        # Dealt by key first, so that rows are sorted only once.
+        candidates = first_per_key(candidates.repartition(*keys), keys, [sort_key(c) for c in order])
     else:
         candidates = candidates.dropDuplicates(list(keys))
     if existing is None:
