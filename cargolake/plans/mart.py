@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cargolake.functions.scalar import report_date_col, risk_score, utilization_pct
 from cargolake.operators.broadcast import BROADCAST_ROW_LIMIT, broadcast_within, row_counts
+from cargolake.operators.dealing import dealt_by_key
 from cargolake.operators.ranking import dense_rank_values, first_per_key, null_safe_join, sort_key
 from cargolake.schemas import ENRICHED_COLUMNS
 from cargolake.sources.feeds import Feeds
@@ -119,15 +120,18 @@ class Lookups:
 # ---------------------------------------------------------------- enriched orders
 
 
-def pick_order_rows(orders: DataFrame, columns: Sequence[str] = ORDER_PICK_COLUMNS) -> DataFrame:
+def pick_order_rows(
+    orders: DataFrame, columns: Sequence[str] = ORDER_PICK_COLUMNS, n_rows: int | None = None
+) -> DataFrame:
     """The one row kept per order id (all null ids together count as one order), with at least ``columns``.
 
     Columns after the last of these in the tie-break order are left out: they only
     decide between rows that agree in everything that is kept.  Rows are dealt by order
-    id before they are sorted, so no task sorts the rows of a whole input file.
+    id before they are sorted, over as many tasks as can sort them in memory (``n_rows`` is
+    their number, if it is known).
     """
     order = ORDER_PICK_COLUMNS[: 1 + max(ORDER_PICK_COLUMNS.index(c) for c in columns)]
-    dealt = orders.select("order_id", *order).repartition("order_id")
+    dealt = dealt_by_key(orders.select("order_id", *order), ["order_id"], n_rows)
     return first_per_key(dealt, ["order_id"], [sort_key(c) for c in order])
 
 
