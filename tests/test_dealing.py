@@ -34,3 +34,9 @@ def _plan(df) -> str:
 
 def test_order_rows_are_dealt_over_more_tasks_when_there_are_many(spark, few_rows_a_task):
     assert mart.pick_order_rows(_orders(spark, 200)).rdd.getNumPartitions() == 20
+
+
+def test_sorted_ids_take_little_room_in_work_tables(spark):
+    kept = computed_once(spark.range(0, 1_000_000, 1, 1))
+    size = sum(os.path.getsize(f.removeprefix("file://")) for f in kept.inputFiles())
+    assert size < 100_000 and kept.count() == 1_000_000
