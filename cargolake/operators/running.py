@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cargolake.operators.computed import WORK_TABLE_OPTIONS
+from cargolake.operators.dealing import tasks_for
 from cargolake.session import new_work_dir
 
 # Where a row stands in its range, and the totals of its group up to it.  Sums are kept
@@ -92,14 +94,16 @@ def running_totals(
     The totals run from the start of the row's ``partition`` to the row itself, in the
     given order; null is a partition of its own.  The order must be total within a
     partition for the result to be repeatable.  The sum is exact, and null while there
-    is nothing to add.  Runs the plan of ``df`` once and writes the rows to the shared
-    work folder.
+    is nothing to add.  The rows are written to the shared work folder.  ``df`` is read
+    three times (to count, to find the ranges, to sort), so it should be cheap to read.
     """
     spark = df.sparkSession
     sort = [*(F.col(c).asc_nulls_first() for c in partition), *order]
     fields = [*df.schema.fields, *(T.StructField(name, T.LongType()) for name in ADDED), T.StructField("_open", T.BooleanType())]
     path = f"{new_work_dir(spark, 'running-totals')}/ranges"
-    df.repartitionByRange(*sort).sortWithinPartitions(*sort).mapInArrow(_totals(partition, summed), T.StructType(fields)).write.parquet(path)
+    ranged = df.repartitionByRange(tasks_for(df), *sort).sortWithinPartitions(*sort)
+    totals = ranged.mapInArrow(_totals(partition, summed), T.StructType(fields))
+    totals.write.options(**WORK_TABLE_OPTIONS).parquet(path)
     ranges = spark.read.schema(T.StructType(fields)).parquet(path)
 
     offsets = spark.createDataFrame(_offsets(ranges, partition), f"_range long, _n0 long, _some0 long, _sum0 {SUM_TYPE}")

@@ -228,7 +228,8 @@ def overflow_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def running_order_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.running_order_totals(open_mart(spark, folder).enriched)
+    enriched = open_mart(spark, folder).enriched.select("order_id", "plant_code", "order_date")
+    return reports.running_order_totals(computed_once(enriched))
 
 
 def carriers_without_rates(spark: SparkSession, folder: str) -> DataFrame:

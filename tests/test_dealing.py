@@ -40,3 +40,9 @@ def test_sorted_ids_take_little_room_in_work_tables(spark):
     kept = computed_once(spark.range(0, 1_000_000, 1, 1))
     size = sum(os.path.getsize(f.removeprefix("file://")) for f in kept.inputFiles())
     assert size < 100_000 and kept.count() == 1_000_000
+
+
+def test_running_totals_use_more_ranges_for_more_rows(spark, few_rows_a_task):
+    rows = running_totals(spark.range(200), [], [sort_key("id")], "id", "n", "total")
+    assert len(rows.inputFiles()) > 10
+    assert all(r.n == r.id + 1 and r.total == r.id * (r.id + 1) // 2 for r in rows.collect())
