@@ -23,6 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from cargolake.operators.broadcast import BROADCAST_ROW_LIMIT
+from cargolake.operators.computed import computed_once
+from cargolake.operators.dealing import dealt_by_key
 from cargolake.operators.ranking import first_per_key, sort_key
 from cargolake.operators.surrogate import assign_sequential_ids
 
@@ -45,6 +48,21 @@ def read_target(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that several rows share; only keys are shuffled."""
+    counts = dealt_by_key(rows.select(*keys), keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    return computed_once(counts.where(F.col("_rows") > 1).select(*keys))
+
+
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row of each key by ``order``; rows that are alone with their key stay where they are."""
+    repeated, by = repeated_keys(rows, keys), [sort_key(c) for c in order]
+    if repeated.count() > BROADCAST_ROW_LIMIT:
+        return first_per_key(dealt_by_key(rows, keys), keys, by)
+    alone, shared = (rows.join(F.broadcast(repeated), list(keys), how) for how in ("left_anti", "left_semi"))
+    return alone.unionByName(first_per_key(shared, keys, by)).select(*rows.columns)
+
+
 def rows_to_insert(
     incoming: DataFrame,
     existing: DataFrame | None,
@@ -55,14 +73,14 @@ def rows_to_insert(
     order = list(order) if order is not None else [c for c in incoming.columns if c not in keys]
     not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     candidates = incoming.where(not_null)
-    if order:
-        # Dealt by key first, so that rows are sorted only once.
-        candidates = first_per_key(candidates.repartition(*keys), keys, [sort_key(c) for c in order])
-    else:
+    if not order:
         candidates = candidates.dropDuplicates(list(keys))
-    if existing is None:
-        return candidates
-    return candidates.join(existing.select(*keys).distinct(), list(keys), "left_anti")
+    elif existing is None:
+        return _one_per_key(candidates, keys, order)
+    else:
+        # Dealt by key first, so that rows are sorted only once, also to meet the stored keys.
+        candidates = first_per_key(dealt_by_key(candidates, keys), keys, [sort_key(c) for c in order])
+    return candidates if existing is None else candidates.join(existing.select(*keys).hint("merge"), list(keys), "left_anti")
 
 
 def insert_if_absent(
@@ -74,12 +92,12 @@ def insert_if_absent(
 ) -> int:
     """Append the rows whose key is new to ``target``; return how many were inserted.
 
-    The incoming plan runs once (the append); the number inserted is the
-    growth of the target, counted before and after from file metadata.
+    ``incoming`` is read several times, so it should be cheap to read.  The number
+    inserted is the growth of the target, counted before and after from file metadata.
     """
     existing = read_target(spark, target)
     before = existing.count() if existing is not None else 0
-    rows_to_insert(incoming, existing, keys, order).write.mode("append").parquet(target)
+    rows_to_insert(incoming, existing, keys, order).write.mode("append").option("compression", "zstd").parquet(target)
     return spark.read.parquet(target).count() - before
 
 
@@ -101,4 +119,4 @@ def append_snapshot(
     start = max_id(read_target(spark, target), id_col)
     order = list(order) if order is not None else rows.columns
     with_ids = assign_sequential_ids(rows, id_col, order, start=start)
-    with_ids.select(id_col, *rows.columns).write.mode("append").parquet(target)
+    with_ids.select(id_col, *rows.columns).write.mode("append").option("compression", "zstd").parquet(target)

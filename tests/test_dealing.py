@@ -46,3 +46,11 @@ def test_running_totals_use_more_ranges_for_more_rows(spark, few_rows_a_task):
     rows = running_totals(spark.range(200), [], [sort_key("id")], "id", "n", "total")
     assert len(rows.inputFiles()) > 10
     assert all(r.n == r.id + 1 and r.total == r.id * (r.id + 1) // 2 for r in rows.collect())
+
+
+@pytest.mark.parametrize("limit", [0, 100])
+def test_new_tables_take_the_first_row_of_each_key(spark, monkeypatch, limit):
+    monkeypatch.setattr(keyed, "BROADCAST_ROW_LIMIT", limit)
+    rows = spark.createDataFrame([(1, "b"), (1, "a"), (None, "z"), (2, "c"), (3, None), (3, "d")], "k long, v string")
+    found = keyed.rows_to_insert(rows, None, ["k"]).collect()
+    assert sorted(map(tuple, found)) == [(1, "a"), (2, "c"), (3, None)]
