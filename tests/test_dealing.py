@@ -54,3 +54,9 @@ def test_new_tables_take_the_first_row_of_each_key(spark, monkeypatch, limit):
     rows = spark.createDataFrame([(1, "b"), (1, "a"), (None, "z"), (2, "c"), (3, None), (3, "d")], "k long, v string")
     found = keyed.rows_to_insert(rows, None, ["k"]).collect()
     assert sorted(map(tuple, found)) == [(1, "a"), (2, "c"), (3, None)]
+
+
+def test_ids_are_numbered_in_more_tasks_for_more_rows(spark, few_rows_a_task):
+    numbered = assign_sequential_ids(spark.range(200), "n", ["id"])
+    assert numbered.rdd.getNumPartitions() == 20
+    assert sorted(r.n for r in numbered.collect()) == list(range(1, 201))
