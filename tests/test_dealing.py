@@ -60,3 +60,10 @@ def test_ids_are_numbered_in_more_tasks_for_more_rows(spark, few_rows_a_task):
     numbered = assign_sequential_ids(spark.range(200), "n", ["id"])
     assert numbered.rdd.getNumPartitions() == 20
     assert sorted(r.n for r in numbered.collect()) == list(range(1, 201))
+
+
+def test_order_ids_meet_their_facts_in_more_tasks_for_more_rows(spark, root, monkeypatch):
+    tables = runs.open_mart(spark, os.path.join(root, "sf0.001"), materialize=True).tables()
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 100)
+    plan = _plan(checks.foreign_key_violations(tables))
+    assert max(int(n) for n in re.findall(r"hashpartitioning\(_v#\d+L?, (\d+)\)", plan)) > 8
