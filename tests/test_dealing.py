@@ -67,3 +67,13 @@ def test_order_ids_meet_their_facts_in_more_tasks_for_more_rows(spark, root, mon
     monkeypatch.setattr(dealing, "ROWS_PER_TASK", 100)
     plan = _plan(checks.foreign_key_violations(tables))
     assert max(int(n) for n in re.findall(r"hashpartitioning\(_v#\d+L?, (\d+)\)", plan)) > 8
+
+
+def test_fact_rows_are_judged_without_a_shuffle(spark, root):
+    tables = runs.open_mart(spark, os.path.join(root, "sf0.001"), materialize=True).tables()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(checks.set_aside_rows(tables)["fact_orders"])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan
