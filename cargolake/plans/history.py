@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargolake.functions.scalar import utilization_pct
+from cargolake.operators.dealing import dealt_by_key
 from cargolake.plans.mart import ORDER_PICK_COLUMNS, Lookups
 
 # A change in one of these starts a new version of an order.
@@ -37,7 +38,7 @@ def order_history(orders: DataFrame) -> DataFrame:
     by_landing = (
         orders.where(F.col("order_id").isNotNull())
         .select("order_id", *compared)
-        .repartition("order_id")
+        .transform(dealt_by_key, ["order_id"])
         .groupBy("order_id", "landed_at")
         .agg(F.min(F.struct(*compared)).alias("first_row"))
     )
@@ -62,7 +63,7 @@ def serving_drift(stored: DataFrame, facts: DataFrame) -> DataFrame:
     values = [c for c in facts.columns if c != "order_id"]
     now = facts.select("order_id", F.struct(*values).alias("now"))
     changed = F.concat_ws(",", *[F.when(~F.col(c).eqNullSafe(F.col(f"now.{c}")), F.lit(c)) for c in values])
-    compared = stored.join(now, "order_id", "left").select(
+    compared = dealt_by_key(stored, ["order_id"]).join(now, "order_id", "left").select(
         "order_id",
         F.when(F.col("now").isNull(), "gone").otherwise("changed").alias("drift"),
         F.when(F.col("now").isNotNull(), changed).alias("changed_columns"),
@@ -83,7 +84,7 @@ def health_snapshots(orders: DataFrame, lookups: Lookups) -> DataFrame:
     compared = ORDER_PICK_COLUMNS[: 1 + ORDER_PICK_COLUMNS.index("unit_quantity")]
     by_date = (
         orders.select("order_id", landed_on.alias("run_date"), *compared)
-        .repartition("order_id")
+        .transform(dealt_by_key, ["order_id"])
         .groupBy("order_id", "run_date")
         .agg(F.min(F.struct(*compared)).alias("first_row"))
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargolake.functions.scalar import report_date_col, risk_score, utilization_pct
@@ -135,6 +135,21 @@ def pick_order_rows(
     return first_per_key(dealt, ["order_id"], [sort_key(c) for c in order])
 
 
+def pick_for_two_loads(orders: DataFrame, first_load: Column, columns: Sequence[str]) -> DataFrame:
+    """The rows that ``pick_order_rows`` keeps of the ``first_load`` rows alone, and of all rows.
+
+    A row has ``_first`` and ``_current`` to tell which of the two picked it.  The rows
+    are dealt and sorted once for both.
+    """
+    order = ORDER_PICK_COLUMNS[: 1 + max(ORDER_PICK_COLUMNS.index(c) for c in columns)]
+    early = F.coalesce(first_load, F.lit(False)).alias("_early")
+    dealt = dealt_by_key(orders.select("order_id", *order, early), ["order_id"])
+    w = Window.partitionBy("order_id").orderBy(*[sort_key(c) for c in order])
+    so_far = F.count_if("_early").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    numbered = dealt.withColumns({"_current": F.row_number().over(w) == 1, "_first": F.col("_early") & (so_far == 1)})
+    return numbered.where("_current OR _first").drop("_early")
+
+
 def enrich(picked: DataFrame, lookups: Lookups) -> DataFrame:
     """Validate picked order rows and attach lane, capacity, cost and delivery date."""
     valid = picked.where(F.col("unit_quantity") > 0).withColumn(

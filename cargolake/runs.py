@@ -11,7 +11,6 @@ explicitly.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -437,13 +436,17 @@ def warehouse_load_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def serving_drift(spark: SparkSession, folder: str) -> DataFrame:
     """What an insert-only serving table, filled in two loads, holds differently from the current facts."""
-    current = open_mart(spark, folder, materialize=True)
-    landed_first = current.feeds.orders.where(F.col("landed_at") < F.lit(FIRST_LOAD_END).cast("timestamp"))
-    first = mart.enriched_orders(replace(current.feeds, orders=landed_first), current.lookups, mart.MART_ORDER_COLUMNS)
+    feeds = load_feeds(spark, folder)
+    lookups = mart.Lookups.of(feeds)
+    landed_first = F.col("landed_at") < F.lit(FIRST_LOAD_END).cast("timestamp")
+    picked = computed_once(mart.pick_for_two_loads(feeds.orders, landed_first, mart.MART_ORDER_COLUMNS))
+    first, current = (
+        mart.fact_orders_from(mart.enrich(picked.where(load), lookups), lookups) for load in ("_first", "_current")
+    )
     target = f"{new_work_dir(spark, 'fact-target')}/fact_orders"
-    for facts in (mart.fact_orders_from(first, current.lookups), current.fact):
+    for facts in (first, current):
         keyed.insert_if_absent(spark, facts, target, ["order_id"])
-    return history.serving_drift(spark.read.parquet(target), current.fact)
+    return history.serving_drift(spark.read.parquet(target), current)
 
 
 # ---------------------------------------------------------------- uploads and landing notices

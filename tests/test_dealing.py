@@ -77,3 +77,13 @@ def test_fact_rows_are_judged_without_a_shuffle(spark, root):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" not in plan
+
+
+def test_two_loads_pick_the_rows_that_each_would_pick_alone(spark, root):
+    orders = load_feeds(spark, os.path.join(root, "sf0.001")).orders
+    early = F.col("landed_at") < F.lit(runs.FIRST_LOAD_END).cast("timestamp")
+    both = mart.pick_for_two_loads(orders, early, mart.MART_ORDER_COLUMNS)
+    for load, rows in (("_first", orders.where(early)), ("_current", orders)):
+        alone = mart.pick_order_rows(rows, mart.MART_ORDER_COLUMNS)
+        found = both.where(load).select(alone.columns)
+        assert found.count() == alone.count() and found.exceptAll(alone).count() == 0
