@@ -102,7 +102,7 @@ def load_serving(
     """
     judged = files.write_curated_parquet(checks.set_aside_rows(tables), new_work_dir(spark, "judged"))
     flagged = {name: spark.read.parquet(path) for name, path in judged.items()}
-    checks.quarantined_rows(flagged).write.mode("overwrite").parquet(quarantine_path(serving_root))
+    checks.quarantined_rows(flagged).write.mode("overwrite").option("compression", "zstd").parquet(quarantine_path(serving_root))
     set_aside = spark.read.parquet(quarantine_path(serving_root)).count()
     if set_aside and on_violation == "fail":
         raise LoadRefused(f"{set_aside} mart rows break key or type rules; see {quarantine_path(serving_root)}")
@@ -132,7 +132,7 @@ def run_batch(
         feed_rows=(feed_counts["freight"], feed_counts["capacity"], feed_counts["cost"]),
     )
     # The enriched orders and the run's record both start from the lines picked for the orders.
-    picked = computed_once(mart.pick_order_rows(feeds.orders))
+    picked = computed_once(mart.pick_order_rows(feeds.orders, n_rows=feed_counts["orders"]))
     enriched_path = files.write_curated_parquet(
         {"enriched_orders": mart.enrich(picked, lookups)}, curated_root
     )["enriched_orders"]

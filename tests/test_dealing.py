@@ -87,3 +87,7 @@ def test_two_loads_pick_the_rows_that_each_would_pick_alone(spark, root):
         alone = mart.pick_order_rows(rows, mart.MART_ORDER_COLUMNS)
         found = both.where(load).select(alone.columns)
         assert found.count() == alone.count() and found.exceptAll(alone).count() == 0
+
+
+def test_a_known_number_of_rows_is_not_counted_again(spark, few_rows_a_task):
+    assert mart.pick_order_rows(_orders(spark, 5), n_rows=300).rdd.getNumPartitions() == 30
