@@ -91,3 +91,11 @@ def test_two_loads_pick_the_rows_that_each_would_pick_alone(spark, root):
 
 def test_a_known_number_of_rows_is_not_counted_again(spark, few_rows_a_task):
     assert mart.pick_order_rows(_orders(spark, 5), n_rows=300).rdd.getNumPartitions() == 30
+
+
+def test_facts_are_held_against_the_store_in_bounded_tasks(spark, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(run_record, "dealt_by_key", lambda df, keys: dealt.append(keys) or dealing.dealt_by_key(df, keys))
+    facts = spark.range(5).toDF("order_id")
+    run_record.check_facts(facts, facts, spark.createDataFrame([], "table_name string, row_key string"), 5)
+    assert dealt == [["order_id"]]
