@@ -99,3 +99,8 @@ def test_facts_are_held_against_the_store_in_bounded_tasks(spark, monkeypatch):
     facts = spark.range(5).toDF("order_id")
     run_record.check_facts(facts, facts, spark.createDataFrame([], "table_name string, row_key string"), 5)
     assert dealt == [["order_id"]]
+
+
+def test_mart_tables_are_written_with_zstd(spark, scratch):
+    path = files.write_curated_parquet({"t": spark.range(3)}, scratch)["t"]
+    assert all(".zstd." in file for file in spark.read.parquet(path).inputFiles())
